@@ -18,13 +18,22 @@ TRUE_WORDS = ("TRUE", "YES", "T", "Y", "1", "ACCEPTS HEALTHY VOLUNTEERS")
 FALSE_WORDS = ("FALSE", "NO", "F", "N", "0")
 
 
-def validate_id(col: Column) -> tuple[Column, Column]:
-    """Return ``(nct_id, valid)``: trimmed, upper-cased, NCT plus eight ASCII digits."""
-    t = F.upper(clean_text(col))
+def code_text(col: Column) -> Column:
+    """Trimmed, upper-cased text, the common first step of code cleaners."""
+    return F.upper(clean_text(col))
+
+
+def id_from_code(t: Column) -> tuple[Column, Column]:
+    """``(nct_id, valid)`` of already trimmed, upper-cased id text."""
     valid = F.coalesce(t.rlike(NCT_ID_PATTERN), F.lit(False))
     return F.when(valid, t), valid
 
 
+def validate_id(col: Column) -> tuple[Column, Column]:
+    """Return ``(nct_id, valid)``: trimmed, upper-cased, NCT plus eight ASCII digits."""
+    return id_from_code(code_text(col))
+
+
 def _phase_token(tok: Column) -> Column:
     u = F.regexp_replace(F.upper(strip_text(tok)), "[ _]", "")
     return (
@@ -61,14 +70,23 @@ def standardize_phase(col: Column, json_lists: bool = True) -> Column:
     return F.when(F.size(kept) > 0, F.array_join(F.array_sort(kept), "/"))
 
 
+def sex_from_code(t: Column) -> tuple[Column, Column]:
+    """``(sex, invalid)`` of already trimmed, upper-cased text."""
+    codes = F.create_map(*[x for k, v in SEX_CODES.items() for x in (F.lit(k), F.lit(v))])
+    mapped = F.try_element_at(codes, t)
+    return mapped, t.isNotNull() & mapped.isNull()
+
+
 def parse_sex(col: Column) -> tuple[Column, Column]:
     """Return ``(sex, invalid)``: ALL, MALE or FEMALE; M and F are accepted."""
-    t = F.upper(clean_text(col))
-    mapped = F.coalesce(*[F.when(t == k, F.lit(v)) for k, v in SEX_CODES.items()])
-    return mapped, t.isNotNull() & mapped.isNull()
+    return sex_from_code(code_text(col))
+
+
+def bool_from_code(t: Column) -> Column:
+    """Boolean of already trimmed, upper-cased yes/no text."""
+    return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
 
 
 def parse_bool(col: Column) -> Column:
     """Yes/no wording to a boolean; unknown wording, empty and null give null."""
-    t = F.upper(clean_text(col))
-    return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
+    return bool_from_code(code_text(col))

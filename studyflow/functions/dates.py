@@ -7,63 +7,38 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.text import WS_CLASS, clean_text
 
-# English month names, January to December, matched in any case.
-MONTH_NAMES = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-
 
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_MDY = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_YM = r"^([0-9]{4})-([0-9]{1,2})$"
-_MY = r"^([A-Za-z]+) ([0-9]{4})$"
-_Y = r"^([0-9]{4})$"
+# The five accepted spellings; Spark's strict, case-insensitive parser then
+# checks that the parts form a real calendar date.
+_SHAPES = (
+    r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[A-Za-z]+ [0-9]{1,2}, [0-9]{4}|[0-9]{4}-[0-9]{1,2}"
+    r"|[A-Za-z]+ [0-9]{4}|[0-9]{4})$"
+)
+_YEAR_ZERO = r"^0000|0000$"
+_FORMATS = ("yyyy-M-d", "MMMM d, yyyy", "yyyy-M", "MMMM yyyy", "yyyy")
 
 
-def _normalized(col: Column) -> Column:
-    """Trimmed text with every run of white space turned into one space."""
+def date_text(col: Column) -> Column:
+    """Trimmed date text with every run of white space turned into one space."""
     return F.regexp_replace(clean_text(col), "[" + WS_CLASS + "]+", " ")
 
 
-def _make(y: Column, m: Column, d: Column) -> Column:
-    """A real calendar date from year, month and day text, else null."""
-    yi = y.cast("int")
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m.cast("string"), 2, "0"),
-                       F.lpad(d.cast("string"), 2, "0"))
-    return F.when(yi >= 1, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _month(name: Column) -> Column:
-    """Month number of a full English month name in any case, else null."""
-    months = F.create_map(
-        *[x for i, m in enumerate(MONTH_NAMES) for x in (F.lit(m), F.lit(i + 1))]
-    )
-    return F.try_element_at(months, F.lower(name))
+def date_from_text(t: Column) -> tuple[Column, Column]:
+    """``(value, invalid)`` of already normalized date text (see :func:`parse_date`)."""
+    shaped = t.rlike(_SHAPES) & ~t.rlike(_YEAR_ZERO)
+    value = F.when(shaped, F.coalesce(*[F.try_to_date(t, f) for f in _FORMATS]))
+    return value, t.isNotNull() & value.isNull()
 
 
 def parse_date(col: Column) -> tuple[Column, Column]:
     """Return ``(value, invalid)`` for date text.
 
-    Forms, first match wins: YYYY-M-D; Month D, YYYY; YYYY-M; Month YYYY; YYYY.
-    A missing month or day is 1.  Empty or null text gives a null value and is
-    not invalid; any other text that matches no form is invalid.
+    Forms, first match wins: YYYY-M-D; Month D, YYYY; YYYY-M; Month YYYY; YYYY
+    (full English month names in any case, years 0001 to 9999).  A missing
+    month or day is 1.  Empty or null text gives a null value and is not
+    invalid; any other text that matches no form is invalid.
     """
-    t = _normalized(col)
-
-    def g(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    one = F.lit("1")
-    value = F.coalesce(
-        F.when(t.rlike(_YMD), _make(g(_YMD, 1), g(_YMD, 2), g(_YMD, 3))),
-        F.when(t.rlike(_MDY), _make(g(_MDY, 3), _month(g(_MDY, 1)), g(_MDY, 2))),
-        F.when(t.rlike(_YM), _make(g(_YM, 1), g(_YM, 2), one)),
-        F.when(t.rlike(_MY), _make(g(_MY, 2), _month(g(_MY, 1)), one)),
-        F.when(t.rlike(_Y), _make(g(_Y, 1), one, one)),
-    )
-    invalid = t.isNotNull() & value.isNull()
-    return value, invalid
+    return date_from_text(date_text(col))
 
 
 def partial_date(col: Column) -> Column:

@@ -30,33 +30,30 @@ def json_number_text(col: Column) -> Column:
 
     Spark's JSON reader re-prints floating-point leaves with Java's
     ``Double.toString`` (``1.0E12``); registry producers write the shortest
-    round-trip form with scientific notation only outside 1e-4 to 1e16
-    (``1000000000000.0``, ``1e+16``).  Any other text passes through unchanged.
+    round-trip form, positional from 1e-4 up to 1e16 (``1000000000000.0``)
+    and ``1e+16`` style outside.  Any other text passes through unchanged.
     """
-    sign = F.regexp_extract(col, _JAVA_SCI, 1)
-    lead = F.regexp_extract(col, _JAVA_SCI, 2)
-    frac = F.regexp_replace(F.regexp_extract(col, _JAVA_SCI, 3), "0+$", "")
-    exp = F.regexp_extract(col, _JAVA_SCI, 4).cast("int")
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    plain_big = F.when(
-        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
-    ).otherwise(F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2)))
-    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    scientific = F.concat(
-        lead,
-        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+    magnitude = F.abs(col.try_cast("double"))
+    positional = F.regexp_replace(
+        F.regexp_replace(col.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "[.]$", ".0"
     )
-    python_style = F.concat(
-        sign,
-        F.when((exp >= 0) & (exp < 16), plain_big)
-        .when((exp >= -4) & (exp < 0), plain_small)
-        .otherwise(scientific),
-    )
-    return F.when(col.rlike(_JAVA_SCI), python_style).otherwise(col)
+    scientific = col
+    for pattern, repl in (
+        (r"[.]0E", "E"), (r"E([0-9])$", "e+0$1"), (r"E([0-9][0-9]+)$", "e+$1"),
+        (r"E-([0-9])$", "e-0$1"), (r"E-([0-9][0-9]+)$", "e-$1"),
+    ):
+        scientific = F.regexp_replace(scientific, pattern, repl)
+    return F.when(
+        col.rlike(_JAVA_SCI),
+        F.when((magnitude >= 1e-4) & (magnitude < 1e16), positional).otherwise(scientific),
+    ).otherwise(col)
+
+
+def enrollment_from_text(t: Column) -> tuple[Column, Column]:
+    """``(value, invalid)`` of already trimmed count text (see :func:`parse_enrollment`)."""
+    whole = F.when(t.rlike(_FLOAT), F.regexp_replace(t, "_", "")).try_cast("double").try_cast("bigint")
+    value = F.when(whole.between(0, INT_MAX), whole.cast("int"))
+    return value, t.isNotNull() & value.isNull()
 
 
 def parse_enrollment(col: Column) -> tuple[Column, Column]:
@@ -66,12 +63,25 @@ def parse_enrollment(col: Column) -> tuple[Column, Column]:
     decimal number, or whose truncated value is negative or above the int
     range, is invalid with a null value.  ``-0.5`` truncates to a valid 0.
     """
-    t = clean_text(col)
-    number = F.when(t.rlike(_FLOAT), F.regexp_replace(t, "_", "")).try_cast("double")
-    whole = number.try_cast("bigint")
-    ok = whole.isNotNull() & (whole >= 0) & (whole <= INT_MAX)
-    invalid = t.isNotNull() & ~ok
-    return F.when(ok, whole.cast("int")), invalid
+    return enrollment_from_text(clean_text(col))
+
+
+def age_text(col: Column) -> Column:
+    """Trimmed, upper-cased age text."""
+    return F.upper(clean_text(col))
+
+
+def age_from_text(u: Column) -> tuple[Column, Column]:
+    """``(years, invalid)`` of already trimmed, upper-cased age text (see :func:`parse_age`)."""
+    divisors = F.create_map(*[x for k, v in AGE_UNITS.items() for x in (F.lit(k), F.lit(float(v)))])
+    years = F.bround(
+        F.regexp_extract(u, _AGE, 1).cast("double")
+        / F.try_element_at(divisors, F.regexp_extract(u, _AGE, 2)),
+        2,
+    )
+    value = F.when(u.rlike(_AGE) & (years < 1000), years.cast("decimal(5,2)"))
+    blank = u.isNull() | u.isin(*_AGE_NULLS)
+    return value, ~blank & value.isNull()
 
 
 def parse_age(col: Column) -> tuple[Column, Column]:
@@ -81,14 +91,4 @@ def parse_age(col: Column) -> tuple[Column, Column]:
     follow.  Years are rounded to two decimals as decimal(5,2).  Empty, N/A,
     NA and NONE give null without being invalid; 1000 years or more is invalid.
     """
-    t = clean_text(col)
-    u = F.upper(t)
-    matched = u.rlike(_AGE)
-    number = F.regexp_extract(u, _AGE, 1).cast("double")
-    unit = F.regexp_extract(u, _AGE, 2)
-    divisor = F.coalesce(*[F.when(unit == k, F.lit(float(v))) for k, v in AGE_UNITS.items()])
-    years = F.bround(number / divisor, 2)
-    ok = matched & (years < 1000)
-    blank = t.isNull() | u.isin(*_AGE_NULLS)
-    invalid = ~blank & ~ok
-    return F.when(~blank & ok, years.cast("decimal(5,2)")), invalid
+    return age_from_text(age_text(col))

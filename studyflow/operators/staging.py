@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studyflow.functions.text import strip_text
+from studyflow.operators.transform import route_format
 from studyflow.operators.sequence import running_position
 from studyflow.sources.api_pages import parsed_pages
 from studyflow.sources.csv_exports import normalized_records
@@ -43,6 +44,7 @@ STAGING_SCHEMA = T.StructType(
         T.StructField("nct_id", T.StringType()),
         T.StructField("payload", T.StringType()),
         T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("format", T.StringType()),
         T.StructField("batch_id", T.StringType()),
     ]
 )
@@ -64,7 +66,7 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
-STAGED_COLUMNS = ["run_id", "seq", "source", "nct_id", "payload", "requested_at"]
+STAGED_COLUMNS = ["run_id", "seq", "source", "nct_id", "payload", "requested_at", "format"]
 
 _KEY_SCHEMA = (
     "nct_id string, nct_number string, nctid string, "
@@ -255,7 +257,8 @@ def plan_runs(requests: DataFrame, inputs: LandedInputs) -> tuple[DataFrame, Dat
     ]
     rows = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
     outcomes = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1])
-    rows = rows.withColumn("nct_id", staging_key(F.col("payload")))
+    rows = rows.withColumn("nct_id", staging_key(F.col("payload"))).withColumn(
+        "format", route_format(F.col("payload")))
     return rows.select(*STAGED_COLUMNS), outcomes
 
 
@@ -378,7 +381,7 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
 
 
 def read_staging(spark: SparkSession, ws: Workspace, run_id: int | None = None) -> DataFrame:
-    """Committed staged rows (run_id, seq, source, nct_id, payload, requested_at)."""
+    """Committed staged rows (run_id, seq, source, nct_id, payload, requested_at, format)."""
     batches = committed_batches(spark, ws)
     if not batches:
         return _empty(spark, STAGING_SCHEMA).select(*STAGED_COLUMNS)
