@@ -41,7 +41,10 @@ ENROLLMENT_TYPES = ("ACTUAL", "ESTIMATED")
 # An age mention inside free text such as "18 Years to 65 Years (Adult)".
 FLAT_AGE_PATTERN = r"(?i)[0-9]+[" + WS_CLASS + r"]*(?:Year|Month|Week|Day)s?"
 
-_NULL_S = F.lit(None).cast("string")
+
+
+def _null_s() -> Column:
+    return F.lit(None).cast("string")
 
 
 def route_format(payload: Column) -> Column:
@@ -159,7 +162,7 @@ def flat_sponsor_entries(cell: Column) -> Column:
         split_list(cell),
         lambda x, i: F.struct(
             x.alias("name"),
-            _NULL_S.alias("agency_class"),
+            _null_s().alias("agency_class"),
             F.when(i == 0, F.lit("LEAD")).otherwise(F.lit("COLLABORATOR")).alias("role"),
         ),
     )
@@ -172,7 +175,7 @@ def flat_intervention_entries(cell: Column) -> Column:
         return F.struct(
             F.when(at > 0, F.substring_index(x, ":", 1)).alias("intervention_type"),
             F.when(at > 0, F.substr(x, at + 1)).otherwise(x).alias("name"),
-            _NULL_S.alias("description"),
+            _null_s().alias("description"),
         )
 
     return F.transform(split_list(cell), entry)
@@ -252,7 +255,7 @@ def api_raw_columns(payload: Column) -> list[Column]:
         elig["minimumAge"].alias("r_min_age"),
         elig["maximumAge"].alias("r_max_age"),
         elig["healthyVolunteers"].alias("r_healthy"),
-        _NULL_S.alias("r_age"),
+        _null_s().alias("r_age"),
     ]
 
 
@@ -269,9 +272,9 @@ def flat_raw_columns(payload: Column) -> list[Column]:
         flat_field(flat, "overall_status").alias("r_status"),
         standardize_phase(flat_field(flat, "phase"), False).alias("r_phase"),
         flat_field(flat, "enrollment").alias("r_enrollment"),
-        _NULL_S.alias("r_enrollment_type"),
+        _null_s().alias("r_enrollment_type"),
         *[flat_field(flat, f).alias(f"r_{f}") for f in DATE_FIELDS],
-        _NULL_S.alias("r_why_stopped"),
+        _null_s().alias("r_why_stopped"),
         F.lit(False).alias("r_has_results"),
         split_list(flat_field(flat, "conditions")).alias("r_conditions"),
         flat_sponsor_entries(flat_field(flat, "sponsors")).alias("r_sponsors"),
@@ -282,7 +285,7 @@ def flat_raw_columns(payload: Column) -> list[Column]:
         flat_field(flat, "sex").alias("r_sex"),
         F.try_element_at(hits, F.lit(1)).alias("r_min_age"),
         F.try_element_at(hits, F.lit(2)).alias("r_max_age"),
-        _NULL_S.alias("r_healthy"),
+        _null_s().alias("r_healthy"),
         age.alias("r_age"),
     ]
 
@@ -361,7 +364,7 @@ def value_columns() -> list[Column]:
         vid.alias("nct_id"),
         (valid & F.col("brief_title").isNotNull()).alias("accepted"),
         _issue(~valid, "nct_id", "invalid_nct_id", F.coalesce(F.col("r_id"), F.lit("None")),
-               "rejected_record", _NULL_S).alias("_id_issue"),
+               "rejected_record", _null_s()).alias("_id_issue"),
         enrollment.alias("enrollment"),
         enrollment_bad.alias("enrollment_invalid"),
     ]
@@ -406,7 +409,7 @@ def clean_records(parsed: DataFrame) -> DataFrame:
         ~F.col("accepted"),
         F.coalesce(
             F.col("_id_issue"),
-            _issue(F.lit(True), "brief_title", "missing_value", _NULL_S, "rejected_record", nid),
+            _issue(F.lit(True), "brief_title", "missing_value", _null_s(), "rejected_record", nid),
         ),
     )
     date_issues = []
