@@ -25,28 +25,38 @@ _AGE_NULLS = ("N/A", "NA", "NONE")
 _JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
+def shortest_float_text(value: Column) -> Column:
+    """Shortest ``d.ddde+XX`` spelling of a double that reads back as the same double."""
+    spellings = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), value),
+    )
+    return F.get(F.filter(spellings, lambda c: c.cast("double") == value), 0)
+
+
+def _python_float_style(shortest: Column) -> Column:
+    magnitude = F.abs(shortest.cast("double"))
+    positional = F.regexp_replace(
+        F.regexp_replace(shortest.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "[.]$", ".0"
+    )
+    scientific = F.regexp_replace(shortest, "e([+-])0([0-9])$", "e$1$2")
+    scientific = F.regexp_replace(scientific, "e([+-])([0-9])$", "e$10$2")
+    return F.when((magnitude >= 1e-4) & (magnitude < 1e16), positional).otherwise(scientific)
+
+
 def json_number_text(col: Column) -> Column:
     """Rewrite a JSON number that Spark printed in Java style the way it is written.
 
     Spark's JSON reader re-prints floating-point leaves with Java's
-    ``Double.toString`` (``1.0E12``); registry producers write the shortest
-    round-trip form, positional from 1e-4 up to 1e16 (``1000000000000.0``)
-    and ``1e+16`` style outside.  Any other text passes through unchanged.
+    ``Double.toString`` (``1.0E12``), which is neither the producers' form nor
+    always the shortest one.  Producers write the shortest round-trip digits,
+    positional from 1e-4 up to 1e16 (``1000000000000.0``) and ``1e+16`` style
+    outside.  Any other text passes through unchanged.  The rewrite binds its
+    intermediate values in lambdas, so each is computed once per value.
     """
-    magnitude = F.abs(col.try_cast("double"))
-    positional = F.regexp_replace(
-        F.regexp_replace(col.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "[.]$", ".0"
-    )
-    scientific = col
-    for pattern, repl in (
-        (r"[.]0E", "E"), (r"E([0-9])$", "e+0$1"), (r"E([0-9][0-9]+)$", "e+$1"),
-        (r"E-([0-9])$", "e-0$1"), (r"E-([0-9][0-9]+)$", "e-$1"),
-    ):
-        scientific = F.regexp_replace(scientific, pattern, repl)
-    return F.when(
-        col.rlike(_JAVA_SCI),
-        F.when((magnitude >= 1e-4) & (magnitude < 1e16), positional).otherwise(scientific),
-    ).otherwise(col)
+    shortest = shortest_float_text(col.try_cast("double"))
+    rewritten = F.get(F.transform(F.array(shortest), _python_float_style), 0)
+    return F.when(col.rlike(_JAVA_SCI), rewritten).otherwise(col)
 
 
 def enrollment_from_text(t: Column) -> tuple[Column, Column]:
