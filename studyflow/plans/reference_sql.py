@@ -43,8 +43,8 @@ from partner_trials
 
 SPLIT_LIST_SQL = f"""
 select record_id,
-       coalesce(list_filter(list_transform(string_split(conditions, '|'), x -> {_clean('x')}),
-                            x -> x is not null), []) as items
+       coalesce(list_filter(list_transform(string_split(conditions, '|'), lambda x: {_clean('x')}),
+                            lambda x: x is not null), []) as items
 from partner_trials
 """
 

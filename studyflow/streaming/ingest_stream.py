@@ -31,7 +31,8 @@ def start_request_stream(
 ) -> StreamingQuery:
     """Start streaming the request files landing in ``requests_dir`` into staging.
 
-    Files whose names match ``file_glob`` are taken oldest first, at most
+    Files whose names match ``file_glob``, in the folder or any folder below
+    it, are taken oldest first, at most
     ``files_per_batch`` per micro-batch.  With ``available_now`` the query
     stages everything landed so far and stops; otherwise it keeps polling.
     """
@@ -40,6 +41,7 @@ def start_request_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
         .parquet(requests_dir)
     )
 
