@@ -43,8 +43,8 @@ from studyflow.operators.transform import (
 from studyflow.operators.warehouse import CHILD_TABLES, Warehouse, constraint_audit as audit_rules
 from studyflow.plans import jobs, reports
 from studyflow.schemas import API_RECORD, FLAT_ALIASES, FLAT_RECORD
-from studyflow.sources.api_pages import study_elements
-from studyflow.sources.csv_exports import csv_records, header_names
+from studyflow.sources.api_pages import study_elements, unreadable_pages
+from studyflow.sources.csv_exports import csv_ragged_lines, csv_records, header_names
 from studyflow.sources.partner_db import requested_batch
 from studyflow.sources.tables import LandedInputs, read_table
 from studyflow.streaming.ingest_stream import stream_ingest
@@ -324,6 +324,16 @@ def api_page_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return study_elements(read_table(spark, input_dir, "registry_pages"))
 
 
+def csv_ragged_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quarantine: CSV lines whose field count differs from their file's header."""
+    return csv_ragged_lines(read_table(spark, input_dir, "export_files"))
+
+
+def unreadable_page_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quarantine: landed API page files whose body is not one JSON object."""
+    return unreadable_pages(read_table(spark, input_dir, "registry_pages"))
+
+
 def sql_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows each partner-database request selects, with its request id."""
     inputs = LandedInputs.load(spark, input_dir)
