@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyflow.functions.text import clean_text, strip_text
+from studyflow.functions.text import bind, clean_text, strip_text
 
 NCT_ID_PATTERN = r"^NCT[0-9]{8}$"
 
@@ -35,14 +35,17 @@ def validate_id(col: Column) -> tuple[Column, Column]:
 
 
 def _phase_token(tok: Column) -> Column:
-    u = F.regexp_replace(F.upper(strip_text(tok)), "[ _]", "")
     return (
-        F.when(u.isin(*PHASE_NA_TOKENS), F.lit("NA"))
-        .when(u == "EARLYPHASE1", F.lit("EARLY_PHASE1"))
-        .otherwise(u)
+        F.when(tok.isin(*PHASE_NA_TOKENS), F.lit("NA"))
+        .when(tok == "EARLYPHASE1", F.lit("EARLY_PHASE1"))
+        .otherwise(tok)
     )
 
 
+def _squeezed(tok: Column) -> Column:
+    return F.regexp_replace(F.upper(strip_text(tok)), "[ _]", "")
+
+
 def standardize_phase(col: Column, json_lists: bool = True) -> Column:
     """Canonical phase: tokens deduplicated, NA dropped beside a real phase, sorted, '/'-joined.
 
@@ -52,22 +55,21 @@ def standardize_phase(col: Column, json_lists: bool = True) -> Column:
     empty list give null; ``[""]`` gives NA.
     """
     text = col.cast("string")
-    listed = None
+    split = F.split(clean_text(text), r"\|")
     if json_lists:
-        listed = F.when(
-            F.startswith(F.ltrim(text), F.lit("[")), F.from_json(text, "array<string>")
+        listed = F.when(F.startswith(F.ltrim(text), F.lit("[")), F.from_json(text, "array<string>"))
+        tokens = F.coalesce(
+            F.transform(listed, lambda x: F.coalesce(x, F.lit("None"))), split
         )
-    cleaned = clean_text(text)
-    split = F.when(cleaned.isNotNull(), F.split(cleaned, r"\|"))
-    if listed is not None:
-        tokens = F.when(
-            listed.isNotNull(), F.transform(listed, lambda x: F.coalesce(x, F.lit("None")))
-        ).otherwise(split)
     else:
         tokens = split
-    canon = F.array_distinct(F.transform(tokens, _phase_token))
-    kept = F.when(F.size(canon) > 1, F.array_remove(canon, "NA")).otherwise(canon)
-    return F.when(F.size(kept) > 0, F.array_join(F.array_sort(kept), "/"))
+    canon = F.array_distinct(F.transform(F.transform(tokens, _squeezed), _phase_token))
+
+    def joined(c: Column) -> Column:
+        kept = F.when(F.size(c) > 1, F.array_remove(c, "NA")).otherwise(c)
+        return F.when(F.size(kept) > 0, F.array_join(F.array_sort(kept), "/"))
+
+    return bind(canon, joined)
 
 
 def sex_from_code(t: Column) -> tuple[Column, Column]:

@@ -18,6 +18,16 @@ WHITESPACE = (
 WS_CLASS = "".join("\\u%04x" % ord(ch) for ch in WHITESPACE)
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once.
+
+    Column expressions are trees: an expression used three times is computed
+    three times, and inside higher-order functions Spark does not share it.
+    Passing it through a one-element ``transform`` names it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip_text(col: Column) -> Column:
     """Remove leading and trailing white space; an all-space value gives ''."""
     return F.btrim(col.cast("string"), F.lit(WHITESPACE))
@@ -38,9 +48,7 @@ def title_case(col: Column) -> Column:
     touches their first character) and the tokens are joined again.
     """
     tokens = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.when(
-        col.isNotNull(), F.array_join(F.transform(tokens, lambda t: F.initcap(t)), "")
-    )
+    return F.array_join(F.transform(tokens, lambda t: F.initcap(t)), "")
 
 
 def split_list(col: Column) -> Column:

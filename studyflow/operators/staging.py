@@ -353,8 +353,11 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
 
     good = outcomes.where(F.col("status") == "success").select("run_id")
     staged = rows.join(good, "run_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
+    # Range partitioning keeps each run's rows contiguous (Parquet statistics
+    # then prune single-run reads) while splitting a very large run over
+    # several tasks and files.
     (
-        staged.repartition("run_id")
+        staged.repartitionByRange("run_id", "seq")
         .sortWithinPartitions("run_id", "seq")
         .write.mode("append")
         .partitionBy("batch_id")

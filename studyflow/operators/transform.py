@@ -188,8 +188,7 @@ def flat_locations(cell: Column) -> Column:
     parts: facility first, city, state and country last.  Three: facility,
     state, country.  Two: facility and country.  One: facility only.
     """
-    def entry(x: Column) -> Column:
-        parts = F.transform(F.split(x, ","), strip_text)
+    def entry(parts: Column) -> Column:
         n = F.size(parts)
 
         def at(i) -> Column:
@@ -202,7 +201,8 @@ def flat_locations(cell: Column) -> Column:
             F.when(n >= 2, title_case(at(n - 1))).alias("country"),
         )
 
-    return F.transform(split_list(cell), entry)
+    split = F.transform(split_list(cell), lambda x: F.transform(F.split(x, ","), strip_text))
+    return F.transform(split, entry)
 
 
 # ------------------------------------------------------------ raw record

@@ -143,23 +143,32 @@ def enrollment(studies: DataFrame) -> DataFrame:
 
 
 def validation_summary(transformed: DataFrame) -> DataFrame:
-    """Valid and rejected totals plus a histogram of ``field: issue_type``; writes nothing."""
-    totals = transformed.agg(
-        F.count_if("accepted").alias("valid"), F.count_if(~F.col("accepted")).alias("rejected")
-    ).select(
-        F.explode(F.array(
-            F.struct(F.lit("valid").alias("name"), F.col("valid").alias("count")),
-            F.struct(F.lit("rejected").alias("name"), F.col("rejected").alias("count")),
-        )).alias("t")
-    ).select(F.lit("total").alias("kind"), "t.name", F.col("t.count").cast("bigint").alias("count"))
-    issues = (
-        transformed.select(F.explode("issues").alias("i"))
-        .groupBy(F.concat_ws(": ", "i.field_name", "i.issue_type").alias("name"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.lit("issue").alias("kind"), "name", "count")
-        .orderBy(F.desc("count"), F.asc("name"))
+    """Valid and rejected totals plus a histogram of ``field: issue_type``; writes nothing.
+
+    One pass: every staged row contributes a ``total`` tag and one ``issue``
+    tag per issue, and a single aggregation counts the tags.
+    """
+    spark = transformed.sparkSession
+    total = F.struct(
+        F.lit("total").alias("kind"),
+        F.when(F.col("accepted"), F.lit("valid")).otherwise(F.lit("rejected")).alias("name"),
+    )
+    issue_tags = F.transform(
+        "issues",
+        lambda i: F.struct(F.lit("issue").alias("kind"),
+                           F.concat_ws(": ", i["field_name"], i["issue_type"]).alias("name")),
+    )
+    tags = transformed.select(F.explode(F.concat(F.array(total), issue_tags)).alias("t")).select("t.*")
+    zero = spark.createDataFrame([("total", "valid"), ("total", "rejected")], "kind string, name string")
+    counted = tags.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("count")).unionByName(
+        zero.withColumn("count", F.lit(0).cast("bigint")))
+    summed = counted.groupBy("kind", "name").agg(F.sum("count").cast("bigint").alias("count"))
+    return summed.orderBy(
+        F.when(F.col("kind") == "total", 0).otherwise(1),
+        F.when(F.col("name") == "valid", 0).otherwise(1),
+        F.desc("count"),
+        F.asc("name"),
     )
-    return totals.unionByName(issues)
 
 
 def issue_counts_by_run(issue_log: DataFrame) -> DataFrame:
