@@ -310,11 +310,21 @@ def run_ledger(spark: SparkSession, ws: Workspace) -> DataFrame:
     )
 
 
-def committed_batches(spark: SparkSession, ws: Workspace) -> list[str]:
-    """Ids of ingest batches whose runs finished (one per ingest call: a short list)."""
+# Up to this many committed batches are applied as a partition filter; beyond
+# it (a long-running stream makes one batch per micro-batch) a semi join.
+BATCH_LIST_LIMIT = 1000
+
+
+def committed_batch_ids(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Ids of ingest batches whose runs finished: one row per ingest call."""
     ev = ledger_events(spark, ws)
-    rows = ev.where((F.col("event") == "finished") & (F.col("status") == "success")).select(
-        "batch_id").distinct().collect()
+    return ev.where((F.col("event") == "finished") & (F.col("status") == "success")).select(
+        "batch_id").distinct()
+
+
+def committed_batches(spark: SparkSession, ws: Workspace) -> list[str]:
+    """Committed batch ids as a list, when there are at most BATCH_LIST_LIMIT of them."""
+    rows = committed_batch_ids(spark, ws).limit(BATCH_LIST_LIMIT + 1).collect()
     return sorted(r.batch_id for r in rows)
 
 
@@ -388,7 +398,11 @@ def read_staging(spark: SparkSession, ws: Workspace, run_id: int | None = None)
     batches = committed_batches(spark, ws)
     if not batches:
         return _empty(spark, STAGING_SCHEMA).select(*STAGED_COLUMNS)
-    df = spark.read.schema(STAGING_SCHEMA).parquet(ws.staging).where(F.col("batch_id").isin(batches))
+    df = spark.read.schema(STAGING_SCHEMA).parquet(ws.staging)
+    if len(batches) <= BATCH_LIST_LIMIT:
+        df = df.where(F.col("batch_id").isin(batches))
+    else:
+        df = df.join(committed_batch_ids(spark, ws), "batch_id", "left_semi")
     if run_id is not None:
         df = df.where(F.col("run_id") == F.lit(run_id))
     return df.select(*STAGED_COLUMNS)

@@ -235,7 +235,7 @@ def api_raw_columns(payload: Column) -> list[Column]:
     }
     return [
         ident["nctId"].alias("r_id"),
-        ident["briefTitle"].alias("r_title"),
+        json_number_text(ident["briefTitle"]).alias("r_title"),
         ident["officialTitle"].alias("r_official_title"),
         design["studyType"].alias("r_study_type"),
         status["overallStatus"].alias("r_status"),

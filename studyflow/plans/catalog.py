@@ -90,9 +90,10 @@ def _partner(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _api_elements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Study elements of readable pages with parsed values (page_file, pos, ...)."""
+    """Study elements of readable pages read as nested records, with parsed values."""
     elements = study_elements(read_table(spark, input_dir, "registry_pages"))
-    return raw_records(elements.select("page_file", "pos", F.col("study").alias("payload")), parse=True)
+    as_api = elements.select("page_file", "pos", F.col("study").alias("payload"), F.lit("api").alias("format"))
+    return raw_records(as_api, parse=True)
 
 
 def _protocol(spark: SparkSession, input_dir: str) -> DataFrame:
