@@ -216,9 +216,8 @@ RAW_COLUMNS = [
 ]
 
 
-def api_raw_columns(payload: Column) -> list[Column]:
-    """Raw record columns of nested API payloads."""
-    record = F.from_json(payload, API_RECORD)
+def api_raw_columns(record: Column) -> list[Column]:
+    """Raw record columns of nested API payloads, from the parsed record (``API_RECORD``)."""
     ps = record["protocolSection"]
     has_results = record["hasResults"]
     ident, status, design = ps["identificationModule"], ps["statusModule"], ps["designModule"]
@@ -259,9 +258,8 @@ def api_raw_columns(payload: Column) -> list[Column]:
     ]
 
 
-def flat_raw_columns(payload: Column) -> list[Column]:
-    """Raw record columns of flat CSV and SQL payloads, fields resolved through aliases."""
-    flat = F.from_json(payload, FLAT_RECORD)
+def flat_raw_columns(flat: Column) -> list[Column]:
+    """Raw record columns of flat payloads, from the parsed record (``FLAT_RECORD``)."""
     age = flat_field(flat, "age")
     hits = F.when(F.length(age) > 0, F.regexp_extract_all(age, F.lit(FLAT_AGE_PATTERN), 0))
     return [
@@ -307,8 +305,19 @@ def raw_records(df: DataFrame, payload: str = "payload", parse: bool = False) ->
     if "format" not in df.columns:
         df = df.withColumn("format", route_format(F.col(payload)))
     base = [c for c in df.columns]
-    api = df.where(F.col("format") == "api").select(*base, *api_raw_columns(F.col(payload)))
-    flat = df.where(F.col("format") != "api").select(*base, *flat_raw_columns(F.col(payload)))
+    # Each branch parses its payload into a column first.  Lambdas of
+    # higher-order functions evaluate their arguments outside Spark's shared
+    # sub-expressions, so referring to the parse itself would parse again.
+    api = (
+        df.where(F.col("format") == "api")
+        .select(*base, F.from_json(F.col(payload), API_RECORD).alias("_rec"))
+        .select(*base, *api_raw_columns(F.col("_rec")))
+    )
+    flat = (
+        df.where(F.col("format") != "api")
+        .select(*base, F.from_json(F.col(payload), FLAT_RECORD).alias("_rec"))
+        .select(*base, *flat_raw_columns(F.col("_rec")))
+    )
     if parse:
         api = api.select("*", *prepared_columns()).select("*", *value_columns())
         flat = flat.select("*", *prepared_columns()).select("*", *value_columns())

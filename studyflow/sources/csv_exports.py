@@ -72,44 +72,50 @@ def _unique_names(names: Column) -> Column:
     )
 
 
-def parsed_exports(exports: DataFrame) -> DataFrame:
-    """One row per data record: file_name, record_no, header, fields.
-
-    ``header`` holds the raw header names, ``fields`` the record's cells
-    (unquoted, not yet nulled); record_no counts data lines from 1.
-    """
+def _files(exports: DataFrame) -> DataFrame:
+    """One row per file: file_name, header (raw names) and data lines."""
     recs = exports.select("file_name", split_records(F.col("body")).alias("_recs"))
-    with_header = recs.select(
+    return recs.select(
         "file_name",
         F.when(F.size("_recs") > 0, split_fields(F.col("_recs")[0])).alias("header"),
         F.filter("_recs", lambda r, i: i > 0).alias("_data"),
     )
-    exploded = with_header.select(
-        "file_name", "header", F.posexplode("_data").alias("_pos", "_line")
-    )
-    return exploded.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        "header",
-        split_fields(F.col("_line")).alias("fields"),
-        F.col("_line").alias("line"),
-    )
 
 
-def _aligned_values(header: Column, fields: Column) -> Column:
-    """Cells aligned to header positions, missing-value tokens nulled."""
-    return F.transform(header, lambda h, i: na_to_null(F.try_element_at(fields, i + 1)))
+def _lines(files: DataFrame, *file_cols: str) -> DataFrame:
+    """One row per data line (record_no from 1), carrying the given per-file columns."""
+    exploded = files.select(*file_cols, F.posexplode("_data").alias("_pos", "line"))
+    return exploded.select(*file_cols, (F.col("_pos") + 1).cast("bigint").alias("record_no"), "line")
+
+
+def parsed_exports(exports: DataFrame) -> DataFrame:
+    """One row per data record: file_name, record_no, header, fields, line.
+
+    ``header`` holds the raw header names, ``fields`` the record's cells
+    (unquoted, not yet nulled); record_no counts data lines from 1.
+    """
+    lines = _lines(_files(exports), "file_name", "header")
+    return lines.select("file_name", "record_no", "header", split_fields(F.col("line")).alias("fields"), "line")
+
+
+def _keyed(files: DataFrame, keys: Column, positions: Column) -> DataFrame:
+    """Records as maps from ``keys`` to the cells at ``positions`` (1-based), worked out per file."""
+    per_file = files.select("file_name", "_data", keys.alias("_keys"), positions.alias("_at"))
+    lines = _lines(per_file, "file_name", "_keys", "_at").withColumn("_fields", split_fields(F.col("line")))
+    # The cells are a column of their own: a lambda that referred to the
+    # split expression would evaluate it again for every cell.
+    values = F.transform("_at", lambda i: na_to_null(F.try_element_at(F.col("_fields"), i)))
+    return lines.select("file_name", "record_no", F.map_from_arrays("_keys", values).alias("record"))
 
 
 def csv_records(exports: DataFrame) -> DataFrame:
-    """Headed text records: file_name, record_no, record (raw header -> cell text)."""
-    parsed = parsed_exports(exports)
-    keys = _unique_names(F.col("header"))
-    return parsed.select(
-        "file_name",
-        "record_no",
-        F.map_from_arrays(keys, _aligned_values(F.col("header"), F.col("fields"))).alias("record"),
-    )
+    """Headed text records: file_name, record_no, record (raw header -> cell text).
+
+    A repeated raw header name gets a ``.N`` suffix, N counting earlier occurrences.
+    """
+    files = _files(exports)
+    positions = F.transform("header", lambda h, i: i + 1)
+    return _keyed(files, _unique_names(F.col("header")), positions)
 
 
 def csv_ragged_lines(exports: DataFrame) -> DataFrame:
@@ -129,23 +135,18 @@ def normalized_records(exports: DataFrame) -> DataFrame:
 
     When two raw headers normalize to one name the later column wins.
     Extra cells beyond the header are left out here and reported by
-    :func:`csv_ragged_lines`.
+    :func:`csv_ragged_lines`.  Header work happens once per file.
     """
-    parsed = parsed_exports(exports)
-    names = F.transform("header", normalize_header)
-    values = _aligned_values(F.col("header"), F.col("fields"))
-    keep = F.transform(
-        names,
-        lambda n, i: F.size(F.filter(F.slice(names, i + 2, F.size(names)), lambda x: x == n)) == 0,
-    )
-    pairs = F.filter(
-        F.arrays_zip(names.alias("k"), values.alias("v"), keep.alias("keep")), lambda p: p["keep"]
-    )
-    return parsed.select(
-        "file_name",
-        "record_no",
-        F.map_from_entries(F.transform(pairs, lambda p: F.struct(p["k"].alias("key"), p["v"].alias("value")))).alias("record"),
+    files = _files(exports).withColumn("_names", F.transform("header", normalize_header))
+    names = F.col("_names")
+    last = F.filter(
+        F.transform(names, lambda n, i: F.struct(
+            n.alias("k"), (i + 1).alias("at"),
+            (F.size(F.filter(F.slice(names, i + 2, F.size(names)), lambda x: x == n)) == 0).alias("keep"))),
+        lambda e: e["keep"],
     )
+    files = files.withColumn("_last", last)
+    return _keyed(files, F.col("_last.k"), F.col("_last.at"))
 
 
 def header_names(exports: DataFrame) -> DataFrame:
