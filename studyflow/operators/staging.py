@@ -363,11 +363,12 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
 
     good = outcomes.where(F.col("status") == "success").select("run_id")
     staged = rows.join(good, "run_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
-    # Range partitioning keeps each run's rows contiguous (Parquet statistics
-    # then prune single-run reads) while splitting a very large run over
-    # several tasks and files.
+    # Rebalancing on run_id keeps a run's rows together (Parquet statistics
+    # then prune single-run reads) while adaptive execution splits a very
+    # large run over several tasks and files, with no sampling pass that
+    # would compute the whole plan twice.
     (
-        staged.repartitionByRange("run_id", "seq")
+        staged.hint("rebalance", "run_id")
         .sortWithinPartitions("run_id", "seq")
         .write.mode("append")
         .partitionBy("batch_id")
