@@ -448,7 +448,7 @@ def date_repair(spark: SparkSession, input_dir: str) -> DataFrame:
             issue(f).alias("issue_type"),
             F.when(issue(f) == "invalid_date", F.lit("set_null"))
             .when(issue(f) == "partial_date", F.lit("approximated_to_period_start")).alias("action"),
-            F.when(issue(f).isNotNull(), F.col(f"r_{f}")).alias("raw_value"),
+            F.col(f"r_{f}").alias("raw_value"),
         ) for f in DATE_FIELDS
     ])
     return t.select("run_id", "seq", "nct_id", F.inline(rows)).select(
