@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ from studyflow.workspace import list_names, path_exists, remove_own_folder, writ
 
 SOURCE_LABEL = "pipeline"
 
+# Warehouse tables written at the same time by one load.
+PARALLEL_WRITES = 4
+
 TABLE_SCHEMAS: dict[str, str] = {
     "studies": (
         "nct_id string, brief_title string, official_title string, study_type string, "
@@ -396,8 +400,12 @@ def load(
         new[name] = replace_children(prev[name], rows, reloaded)
 
     vdir = f"{warehouse.root}/versions/{version}"
-    for name, df in new.items():
-        df.write.mode("errorifexists").parquet(f"{vdir}/{name}")
+    # The eleven tables are independent jobs; submitting them together keeps
+    # executors busy while small dimension tables finish.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{vdir}/{name}") for name, df in new.items()]
+        for f in futures:
+            f.result()
 
     issues = t.select(
         "run_id", "seq", F.posexplode("issues").alias("pos", "i")
