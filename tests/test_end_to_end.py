@@ -1,7 +1,9 @@
-"""The whole pipeline against a plain-Python model of it, over the sf0.01 tables."""
+"""The whole pipeline against a plain-Python model of it, over the sf0.01 and odd tables."""
 
 import collections
 
+import pytest
+
 from studyflow.plans import catalog
 from studyflow.sources.tables import read_table
 from tests.pipeline_model import staged_records, transform
@@ -9,8 +11,9 @@ from tests.pipeline_model import staged_records, transform
 NAMES = ("ingest_requests", "registry_pages", "export_files", "partner_trials")
 
 
-def test_studies_and_issues_match_model(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_studies_and_issues_match_model(spark, data_root, tables_dir):
+    folder = f"{data_root}/{tables_dir}"
     tables = {n: read_table(spark, folder, n).collect() for n in NAMES}
     records = staged_records(tables)
     assert catalog.ingest_all_requests(spark, folder).count() == len(records)
