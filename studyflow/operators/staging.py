@@ -26,7 +26,7 @@ from studyflow.sources.api_pages import parsed_pages
 from studyflow.sources.csv_exports import normalized_records
 from studyflow.sources.partner_db import requested_batch, sql_payload
 from studyflow.sources.tables import LandedInputs
-from studyflow.workspace import Workspace, path_exists
+from studyflow.workspace import Workspace, path_exists, remove_own_folder
 
 DEFAULT_MAX_RECORDS = 1000
 
@@ -161,7 +161,11 @@ def first_landed_pages(pages: DataFrame) -> DataFrame:
     return pages.join(first.select(F.col("_m.page_file").alias("page_file")), "page_file", "left_semi")
 
 
-def plan_api_runs(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _checkpointed(df: DataFrame, name: str) -> DataFrame:
+    return df.checkpoint()
+
+
+def plan_api_runs(requests: DataFrame, pages: DataFrame, materialize=_checkpointed) -> tuple[DataFrame, DataFrame]:
     """Staged rows and outcomes of API requests.
 
     Studies come in page then array order; the condition filter applies
@@ -177,7 +181,7 @@ def plan_api_runs(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, Dat
     )
     kept = first_landed_pages(pages.join(reqs.select("fetch_id").distinct(), "fetch_id", "left_semi"))
     parsed = parsed_pages(kept)
-    req_pages = parsed.join(broadcast_if_small(reqs), "fetch_id").select(
+    req_pages = materialize(parsed.join(broadcast_if_small(reqs), "fetch_id").select(
         "run_id",
         "requested_at",
         "fetch_id",
@@ -187,7 +191,7 @@ def plan_api_runs(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, Dat
         F.when(
             F.col("cond").isNull(), F.col("studies")
         ).otherwise(F.filter("studies", lambda s: _matches_condition(s, F.col("cond")))).alias("kept"),
-    ).checkpoint()
+    ), "api_pages")
 
     health = req_pages.groupBy("run_id").agg(F.bool_and("readable").alias("_ok"))
     with_health = reqs.join(health, "run_id", "left")
@@ -248,11 +252,15 @@ def plan_sql_runs(requests: DataFrame, partner: DataFrame) -> tuple[DataFrame, D
     return rows, outcomes
 
 
-def plan_runs(requests: DataFrame, inputs: LandedInputs) -> tuple[DataFrame, DataFrame]:
-    """Staged rows (without key) and ledger outcomes of a set of requests."""
+def plan_runs(requests: DataFrame, inputs: LandedInputs, materialize=_checkpointed) -> tuple[DataFrame, DataFrame]:
+    """Staged rows and ledger outcomes of a set of requests.
+
+    ``materialize(df, name)`` stores an intermediate that is read more than
+    once (parsed API pages); by default a reliable checkpoint.
+    """
     parts = [
         plan_csv_runs(requests, inputs.exports),
-        plan_api_runs(requests, inputs.pages),
+        plan_api_runs(requests, inputs.pages, materialize),
         plan_sql_runs(requests, inputs.partner),
     ]
     rows = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
@@ -341,16 +349,24 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{ws.root}/rdd-checkpoints")
     requests = requests if requests is not None else inputs.requests
+    batch_id = uuid.uuid4().hex
+    scratch = f"{ws.root}/scratch/{batch_id}"
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        # A written table, computed once; a checkpoint would compute it twice.
+        df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
     done = ledger_events(spark, ws).where(F.col("event") == "finished").select(
         F.col("run_id").alias("request_id")).distinct()
-    pending = requests.join(done, "request_id", "left_anti").checkpoint()
+    pending = materialize(requests.join(done, "request_id", "left_anti"), "pending")
     n_pending = pending.count()
     if n_pending == 0:
+        remove_own_folder(spark, scratch)
         return {"batch_id": None, "runs": 0, "staged": 0}
 
-    batch_id = uuid.uuid4().hex
-    rows, outcomes = plan_runs(pending, inputs)
-    outcomes = outcomes.checkpoint()
+    rows, outcomes = plan_runs(pending, inputs, materialize)
+    outcomes = materialize(outcomes, "outcomes")
 
     started = outcomes.select(
         "run_id", F.lit("started").alias("event"), F.lit(batch_id).alias("batch_id"),
@@ -391,6 +407,7 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     )
     append_ledger(finished, ws)
     total = counts.agg(F.sum("_n")).first()[0] or 0
+    remove_own_folder(spark, scratch)
     return {"batch_id": batch_id, "runs": n_pending, "staged": int(total)}
 
 
