@@ -56,6 +56,53 @@ join partner_trials p
 where r.source_type = 'sql'
 """
 
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _title(expr: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all({expr}, '\\p{{L}}+|\\P{{L}}+'), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), '')")
+
+
+def _entries(cell: str) -> str:
+    return (f"coalesce(list_filter(list_transform(string_split({cell}, '|'), lambda x: {_clean('x')}), "
+            f"lambda x: x is not null), [])")
+
+
+FLAT_CONDITIONS_SQL = f"""
+with t as (
+  select record_id, list_transform({_entries('conditions')}, lambda x: {_title('x')}) as names
+  from partner_trials
+)
+select record_id, list_filter(names, lambda x, i: list_position(names, x) = i) as conditions
+from t
+"""
+
+FLAT_SPONSORS_SQL = f"""
+select record_id,
+       list_transform({_entries('sponsors')},
+                      lambda x, i: {{'name': x, 'agency_class': cast(null as varchar),
+                                     'role': case when i = 1 then 'LEAD' else 'COLLABORATOR' end}}) as sponsors
+from partner_trials
+"""
+
+FLAT_LOCATIONS_SQL = f"""
+with t as (
+  select record_id,
+         list_transform({_entries('locations')},
+                        lambda x: list_transform(string_split(x, ','), lambda p: {_strip('p')})) as parts
+  from partner_trials
+)
+select record_id,
+       list_transform(parts, lambda p: {{
+           'facility': p[1],
+           'city': case when len(p) >= 4 then p[len(p) - 2] end,
+           'state': case when len(p) >= 3 then p[len(p) - 1] end,
+           'country': case when len(p) >= 2 then {_title('p[len(p)]')} end}}) as locations
+from t
+"""
+
 REFERENCE_SQL = {
     "validate_id": VALIDATE_ID_SQL,
     "standardize_enum": STANDARDIZE_ENUM_SQL,
@@ -63,4 +110,7 @@ REFERENCE_SQL = {
     "duration_days": DURATION_DAYS_SQL,
     "split_list": SPLIT_LIST_SQL,
     "sql_scan": SQL_SCAN_SQL,
+    "flat_conditions": FLAT_CONDITIONS_SQL,
+    "flat_sponsors": FLAT_SPONSORS_SQL,
+    "flat_locations": FLAT_LOCATIONS_SQL,
 }

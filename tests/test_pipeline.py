@@ -115,12 +115,25 @@ REFERENCE_PAIRS = [
     (catalog.durations, reference_sql.DURATION_DAYS_SQL),
     (catalog.split_lists, reference_sql.SPLIT_LIST_SQL),
     (catalog.sql_scan, reference_sql.SQL_SCAN_SQL),
+    (catalog.flat_conditions, reference_sql.FLAT_CONDITIONS_SQL),
+    (catalog.flat_sponsors, reference_sql.FLAT_SPONSORS_SQL),
+    (catalog.flat_sites, reference_sql.FLAT_LOCATIONS_SQL),
 ]
 
 
-def _normal(value):
+def _plain(value):
+    if hasattr(value, "asDict"):
+        return {k: _plain(v) for k, v in value.asDict().items()}
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
     if isinstance(value, (list, tuple)):
-        return json.dumps(list(value))
+        return [_plain(v) for v in value]
+    return value
+
+
+def _normal(value):
+    if isinstance(value, (list, tuple, dict)) or hasattr(value, "asDict"):
+        return json.dumps(_plain(value), sort_keys=True, default=str)
     return None if value is None else str(value)
 
 
