@@ -37,6 +37,10 @@ SOURCE_LABEL = "pipeline"
 # Warehouse tables written at the same time by one load.
 PARALLEL_WRITES = 4
 
+# Up to this many published loads filter the issue log by partition value;
+# beyond it a semi join.
+LOAD_LIST_LIMIT = 1000
+
 TABLE_SCHEMAS: dict[str, str] = {
     "studies": (
         "nct_id string, brief_title string, official_title string, study_type string, "
@@ -118,7 +122,11 @@ class Warehouse:
         path = f"{self.root}/issues"
         if not loads or not path_exists(spark, path):
             return spark.createDataFrame([], ISSUE_LOG_SCHEMA)
-        return spark.read.schema(ISSUE_LOG_SCHEMA).parquet(path).where(F.col("load_id").isin(loads))
+        log = spark.read.schema(ISSUE_LOG_SCHEMA).parquet(path)
+        if len(loads) <= LOAD_LIST_LIMIT:
+            return log.where(F.col("load_id").isin(loads))
+        published = spark.createDataFrame([(x,) for x in loads], "load_id string")
+        return log.join(published, "load_id", "left_semi")
 
     def publish(self, spark: SparkSession, version: str) -> None:
         seq = len(self._published(spark)) + 1

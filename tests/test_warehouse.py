@@ -96,3 +96,48 @@ def test_completion_report_needs_five_studies(spark):
     out = reports.completion(studies, interventions).collect()
     assert [(r.intervention_type, r.studies, r.completed, r.stopped_early) for r in out] == [("DEVICE", 5, 2, 3)]
     assert out[0].completion_rate_pct == 40.0
+
+
+def test_audit_counts_each_broken_rule(spark):
+    # Made-up tables that break every rule once (twice for the two orphan kinds).
+    t = {
+        "studies": spark.createDataFrame(
+            [("NCT00000001", "A", 5, "ACTUAL", "2020-01-01", "2021-01-01"),
+             ("NCT00000001", None, -1, "GUESSED", "2020-01-01", "2019-01-01"),
+             ("BAD", "C", None, None, None, None)],
+            "nct_id string, brief_title string, enrollment int, enrollment_type string, "
+            "start_date string, completion_date string",
+        ).withColumn("start_date", F.to_date("start_date")).withColumn("completion_date", F.to_date("completion_date")),
+        "conditions": spark.createDataFrame([(1, "X"), (1, "X")], "condition_id bigint, name string"),
+        "sponsors": spark.createDataFrame([(2, "S", None)], "sponsor_id bigint, name string, agency_class string"),
+        "countries": spark.createDataFrame([(3, "C")], "country_id bigint, name string"),
+        "study_conditions": spark.createDataFrame([("NCT00000001", 1), ("NCT00000001", 1), ("NCT00000009", 7)],
+                                                  "nct_id string, condition_id bigint"),
+        "study_sponsors": spark.createDataFrame([("NCT00000001", 2, "LEAD"), ("NCT00000001", 2, "OWNER")],
+                                                "nct_id string, sponsor_id bigint, role string"),
+        "study_locations": spark.createDataFrame([(1, "NCT00000001", 0, "f", None, None, 3)],
+                                                 "location_id bigint, nct_id string, position int, facility string, "
+                                                 "city string, state string, country_id bigint"),
+        "interventions": spark.createDataFrame([(1, "NCT00000001", 0, "DRUG", None, None)],
+                                               "intervention_id bigint, nct_id string, position int, "
+                                               "intervention_type string, name string, description string"),
+        "outcomes": spark.createDataFrame([(1, "NCT00000001", 0, "MAIN", None, None)],
+                                          "outcome_id bigint, nct_id string, position int, outcome_type string, "
+                                          "measure string, time_frame string"),
+        "eligibility": spark.createDataFrame(
+            [("NCT00000001", "BOTH", -1.0, 2.0), ("NCT00000001", "ALL", 1.0, 2.0)],
+            "nct_id string, sex string, min_age_years double, max_age_years double",
+        ).withColumn("min_age_years", F.col("min_age_years").cast("decimal(5,2)")).withColumn(
+            "max_age_years", F.col("max_age_years").cast("decimal(5,2)")).withColumn(
+            "healthy_volunteers", F.lit(None).cast("boolean")),
+    }
+    got = {r.rule: r.violations for r in constraint_audit(spark, t).collect()}
+    assert got == {
+        "studies_nct_id_format": 1, "studies_nct_id_unique": 1, "studies_title_not_null": 1,
+        "studies_enrollment_nonnegative": 1, "studies_enrollment_type": 1, "studies_date_order": 1,
+        "conditions_name_unique": 1, "sponsors_name_unique": 0, "countries_name_unique": 0,
+        "dimension_id_unique": 1, "study_conditions_unique": 1, "study_sponsors_unique": 0,
+        "study_sponsors_role": 1, "outcomes_type": 1, "outcomes_measure_not_null": 1,
+        "interventions_name_not_null": 1, "eligibility_unique": 1, "eligibility_sex": 1,
+        "eligibility_ages_nonnegative": 1, "child_orphans": 2,
+    }
