@@ -39,6 +39,7 @@ from studyflow.operators.transform import (
     flat_locations as flat_location_entries,
     flat_sponsor_entries,
     raw_records,
+    transform_staged,
 )
 from studyflow.operators.warehouse import CHILD_TABLES, Warehouse, constraint_audit as audit_rules
 from studyflow.plans import jobs, reports
@@ -592,3 +593,16 @@ def report_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_enrollment(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.enrollment(_single(spark, input_dir, "studies"))
+
+
+def run_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per-run monitoring: staged, accepted, rejected, issues and rejection rate."""
+    ws = staged_workspace(spark, input_dir)
+    transformed = transform_staged(read_staging(spark, ws), keep=["run_id", "seq"])
+    return reports.run_quality(ledger_rows(spark, ws), transformed)
+
+
+def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many studies each combination of source kinds delivers."""
+    ws = staged_workspace(spark, input_dir)
+    return reports.source_overlap(transform_staged(read_staging(spark, ws), keep=["run_id", "seq", "source"]))

@@ -179,3 +179,45 @@ def issue_counts_by_run(issue_log: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("issues"),
         F.count("nct_id").cast("bigint").alias("studies"),
     )
+
+
+def run_quality(ledger: DataFrame, transformed: DataFrame) -> DataFrame:
+    """Per ingest run: staged, accepted and rejected records, issues and rejection rate.
+
+    Runs are listed in run order; failed runs and runs that staged nothing
+    appear with zero counts.
+    """
+    per_run = transformed.groupBy("run_id").agg(
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.sum(F.size("issues")).alias("issues"),
+        F.count_distinct(F.when(F.col("accepted"), F.col("nct_id"))).alias("studies"),
+    )
+    joined = ledger.join(per_run, "run_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.orderBy("requested_at", "run_id").select(
+        "run_id",
+        "source_type",
+        "status",
+        F.col("records_extracted").cast("bigint").alias("staged"),
+        F.coalesce(F.col("accepted"), zero).cast("bigint").alias("accepted"),
+        F.coalesce(F.col("rejected"), zero).cast("bigint").alias("rejected"),
+        F.coalesce(F.col("issues"), zero).cast("bigint").alias("issues"),
+        F.coalesce(F.col("studies"), zero).cast("bigint").alias("studies"),
+        F.when(F.col("records_extracted") > 0,
+               _pct(F.coalesce(F.col("rejected"), zero), F.col("records_extracted"), 2)).alias("rejected_pct"),
+    )
+
+
+def source_overlap(transformed: DataFrame) -> DataFrame:
+    """Studies by the combination of source kinds (api, csv, sql) that delivered accepted versions."""
+    kind = F.split(F.col("source"), ":").getItem(0)
+    per_study = (
+        transformed.where("accepted")
+        .select("nct_id", kind.alias("kind"))
+        .distinct()
+        .groupBy("nct_id")
+        .agg(F.array_join(F.array_sort(F.collect_set("kind")), "+").alias("sources"))
+    )
+    return per_study.groupBy("sources").agg(F.count(F.lit(1)).alias("studies")).orderBy(
+        F.desc("studies"), F.asc("sources"))

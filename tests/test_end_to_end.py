@@ -36,3 +36,15 @@ def test_studies_and_issues_match_model(spark, data_root, tables_dir):
     assert got.keys() == winners.keys()
     mismatched = [k for k in winners if got[k] != winners[k]]
     assert not mismatched, (mismatched[:3], [(got[k], winners[k]) for k in mismatched[:1]])
+
+
+def test_run_quality_and_overlap_agree_with_totals(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    quality = catalog.run_quality(spark, folder).collect()
+    summary = {(r.kind, r.name): r["count"] for r in catalog.validate_staged(spark, folder).collect()}
+    assert sum(r.accepted for r in quality) == summary[("total", "valid")]
+    assert sum(r.rejected for r in quality) == summary[("total", "rejected")]
+    assert sum(r.issues for r in quality) == sum(c for (k, _), c in summary.items() if k == "issue")
+    assert all(r.staged == r.accepted + r.rejected for r in quality)
+    overlap = catalog.source_overlap(spark, folder).collect()
+    assert sum(r.studies for r in overlap) == catalog.process_staged(spark, folder).count()
