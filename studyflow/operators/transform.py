@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 from studyflow.functions import (
     clean_text,
     json_number_text,
-    parse_age,
     parse_bool,
-    parse_date,
-    parse_enrollment,
-    parse_sex,
     partial_date,
     split_list,
     standardize_enum,
     standardize_phase,
     strip_text,
     title_case,
-    validate_id,
 )
 from studyflow.functions.codes import bool_from_code, code_text, id_from_code, sex_from_code
 from studyflow.functions.dates import date_from_text, date_text

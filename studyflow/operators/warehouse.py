@@ -27,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from studyflow.functions.codes import NCT_ID_PATTERN
 from studyflow.workspace import list_names, path_exists, remove_own_folder, write_marker
