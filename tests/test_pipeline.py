@@ -66,6 +66,11 @@ def test_run_by_run_load_equals_sequential_calls(spark, data_root, scratch):
     jobs.ingest_all_requests(spark, f"{data_root}/sf0.001", ws)
     batch = Warehouse(f"{scratch}/batch")
     jobs.process_runs_in_order(spark, ws, batch)
+    rejected = {r.run_id: r.n for r in jobs.transformed_staging(spark, ws).groupBy("run_id")
+                .agg(F.count_if(~F.col("accepted")).alias("n")).collect()}
+    ledger = {r.run_id: r.records_rejected for r in run_ledger(spark, ws).collect()}
+    assert {k: v for k, v in ledger.items() if k in rejected} == rejected
+    assert all(v == 0 for k, v in ledger.items() if k not in rejected)
     seq = Warehouse(f"{scratch}/seq")
     runs = run_ledger(spark, ws).where("status = 'success'").orderBy("requested_at", "run_id").collect()
     for r in runs:
