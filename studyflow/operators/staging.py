@@ -359,11 +359,11 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
 
     done = ledger_events(spark, ws).where(F.col("event") == "finished").select(
         F.col("run_id").alias("request_id")).distinct()
-    pending = materialize(requests.join(done, "request_id", "left_anti"), "pending")
-    n_pending = pending.count()
-    if n_pending == 0:
-        remove_own_folder(spark, scratch)
+    pending = requests.join(done, "request_id", "left_anti")
+    if pending.isEmpty():
         return {"batch_id": None, "runs": 0, "staged": 0}
+    pending = materialize(pending, "pending")
+    n_pending = pending.count()
 
     rows, outcomes = plan_runs(pending, inputs, materialize)
     outcomes = materialize(outcomes, "outcomes")
