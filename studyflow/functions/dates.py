@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from studyflow.functions.text import WS_CLASS, clean_text
 
 
-# The five accepted spellings; Spark's strict, case-insensitive parser then
-# checks that the parts form a real calendar date.
-_SHAPES = (
-    r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[A-Za-z]+ [0-9]{1,2}, [0-9]{4}|[0-9]{4}-[0-9]{1,2}"
-    r"|[A-Za-z]+ [0-9]{4}|[0-9]{4})$"
+# The five accepted spellings, each with the parser pattern that reads it.
+# Only the pattern whose shape matches is tried: a failed parse costs an
+# exception, so trying the others in turn would be slow.
+_FORMS = (
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}$", "yyyy-M"),
+    (r"^[A-Za-z]+ [0-9]{4}$", "MMMM yyyy"),
+    (r"^[0-9]{4}$", "yyyy"),
 )
 _YEAR_ZERO = r"^0000|0000$"
-_FORMATS = ("yyyy-M-d", "MMMM d, yyyy", "yyyy-M", "MMMM yyyy", "yyyy")
 
 
 def date_text(col: Column) -> Column:
@@ -25,8 +28,10 @@ def date_text(col: Column) -> Column:
 
 def date_from_text(t: Column) -> tuple[Column, Column]:
     """``(value, invalid)`` of already normalized date text (see :func:`parse_date`)."""
-    shaped = t.rlike(_SHAPES) & ~t.rlike(_YEAR_ZERO)
-    value = F.when(shaped, F.coalesce(*[F.try_to_date(t, f) for f in _FORMATS]))
+    parsed = None
+    for shape, fmt in _FORMS:
+        parsed = (F.when if parsed is None else parsed.when)(t.rlike(shape), F.try_to_date(t, fmt))
+    value = F.when(~t.rlike(_YEAR_ZERO), parsed)
     return value, t.isNotNull() & value.isNull()
 
 
