@@ -142,6 +142,22 @@ def _normal(value):
     return None if value is None else str(value)
 
 
+def test_late_landing_keeps_arrival_order(spark, data_root, scratch):
+    inputs = LandedInputs.load(spark, f"{data_root}/sf0.001")
+    landing = f"{scratch}/landing"
+    schema = inputs.requests.schema
+    # Newest request lands first, so every later micro-batch holds an earlier request.
+    for i, req in enumerate(inputs.requests.orderBy(F.desc("requested_at")).collect()):
+        spark.createDataFrame([req], schema).coalesce(1).write.parquet(f"{landing}/part-{i:04d}")
+    ws = Workspace(f"{scratch}/stream")
+    stream_ingest(spark, landing, inputs, ws, file_glob="*.parquet")
+    batch = Workspace(f"{scratch}/batch")
+    ingest(spark, inputs, batch)
+    cols = ("arrival", "run_id", "seq")
+    assert rows(with_arrival(spark, ws, read_staging(spark, ws)), cols) == rows(
+        with_arrival(spark, batch, read_staging(spark, batch)), cols)
+
+
 @pytest.mark.parametrize("job,sql", REFERENCE_PAIRS, ids=[j.__name__ for j, _ in REFERENCE_PAIRS])
 def test_jobs_match_reference_sql(spark, data_root, job, sql):
     folder = f"{data_root}/sf0.01"
