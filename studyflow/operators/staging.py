@@ -91,6 +91,15 @@ def staging_key(payload: Column) -> Column:
     return strip_text(chosen)
 
 
+def flat_key(*values: Column) -> Column:
+    """Staging key of a flat record from its nct_id, nct_number and nctid values, in that order.
+
+    The same rule as :func:`staging_key`, applied before the record is
+    serialized so the payload need not be parsed again.
+    """
+    return strip_text(F.coalesce(*[F.nullif(v, F.lit("")) for v in values]))
+
+
 def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a control table for broadcast only after counting it under the limit."""
     return F.broadcast(df) if df.count() <= limit_rows else df
@@ -131,12 +140,16 @@ def plan_csv_runs(requests: DataFrame, exports: DataFrame) -> tuple[DataFrame, D
     )
     records = normalized_records(wanted)
     small = broadcast_if_small(reqs.withColumnRenamed("path", "file_name"))
+    rec = F.col("record")
     rows = records.join(small, "file_name").select(
         "run_id",
         F.col("record_no").alias("seq"),
         F.concat(F.lit("csv:"), F.col("file_name")).alias("source"),
+        flat_key(rec["nct_id"], rec["nct_number"], rec["nctid"]).alias("nct_id"),
         F.to_json("record", {"ignoreNullFields": "false"}).alias("payload"),
         "requested_at",
+        # Normalized headers are lower-case, so no CSV record has a protocolSection key.
+        F.lit("csv").alias("format"),
     )
     return rows, outcomes
 
@@ -221,6 +234,8 @@ def plan_api_runs(requests: DataFrame, pages: DataFrame, materialize=_checkpoint
             F.coalesce(F.col("payload"), F.lit("null")).alias("payload"),
             "requested_at",
         )
+        .withColumn("nct_id", staging_key(F.col("payload")))
+        .withColumn("format", route_format(F.col("payload")))
     )
     return rows, outcomes
 
@@ -244,10 +259,14 @@ def plan_sql_runs(requests: DataFrame, partner: DataFrame) -> tuple[DataFrame, D
     )
     order = running_position(wanted.select("extract_batch", "record_id"), ["extract_batch"], ["record_id"])
     numbered = wanted.join(order.select("record_id", F.col("index").alias("seq")), "record_id")
-    numbered = numbered.select("extract_batch", "seq", sql_payload(partner).alias("payload"))
+    numbered = numbered.select(
+        "extract_batch", "seq", flat_key(F.col("nct_id").cast("string")).alias("nct_id"),
+        sql_payload(partner).alias("payload"))
     small = broadcast_if_small(reqs.where(F.col("batch").isNotNull()))
     rows = numbered.join(small, numbered["extract_batch"] == small["batch"]).select(
-        "run_id", "seq", F.lit("sql:external").alias("source"), "payload", "requested_at"
+        "run_id", "seq", F.lit("sql:external").alias("source"), "nct_id", "payload", "requested_at",
+        # Partner columns are fixed and none is called protocolSection.
+        F.lit("csv").alias("format"),
     )
     return rows, outcomes
 
@@ -263,11 +282,10 @@ def plan_runs(requests: DataFrame, inputs: LandedInputs, materialize=_checkpoint
         plan_api_runs(requests, inputs.pages, materialize),
         plan_sql_runs(requests, inputs.partner),
     ]
-    rows = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
+    rows = parts[0][0].select(*STAGED_COLUMNS).unionByName(parts[1][0].select(*STAGED_COLUMNS)).unionByName(
+        parts[2][0].select(*STAGED_COLUMNS))
     outcomes = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1])
-    rows = rows.withColumn("nct_id", staging_key(F.col("payload"))).withColumn(
-        "format", route_format(F.col("payload")))
-    return rows.select(*STAGED_COLUMNS), outcomes
+    return rows, outcomes
 
 
 # ---------------------------------------------------------------- ledger

@@ -48,3 +48,22 @@ def test_run_quality_and_overlap_agree_with_totals(spark, data_root):
     assert all(r.staged == r.accepted + r.rejected for r in quality)
     overlap = catalog.source_overlap(spark, folder).collect()
     assert sum(r.studies for r in overlap) == catalog.process_staged(spark, folder).count()
+
+
+def test_staging_keys_match_model(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    tables = {n: read_table(spark, folder, n).collect() for n in NAMES}
+
+    def key(p):
+        if not isinstance(p, dict):
+            return None
+        for name in ("nct_id", "nct_number", "nctid"):
+            if p.get(name) is not None and p.get(name) != "":
+                return str(p[name]).strip()
+        ident = ((p.get("protocolSection") or {}).get("identificationModule") or {}) if "protocolSection" in p else {}
+        value = ident.get("nctId")
+        return None if value in (None, "") else str(value).strip()
+
+    want = collections.Counter(key(p) for p in staged_records(tables))
+    got = collections.Counter(r.nct_id for r in catalog.staging_key(spark, folder).collect())
+    assert got == want
