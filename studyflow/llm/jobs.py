@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.llm import hilbert_search, language_model, packing, piece_count, secret_scan, simhash, voronoi_search, word_encoding
+from studyflow.llm import hilbert_search, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, voronoi_search, word_encoding
 from studyflow.llm.vocabulary import tokenizer_file
 from studyflow.llm.workers import ship_library
 
@@ -96,3 +96,24 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _remainder(7) == 2
     scores = language_model.scored(_table(spark, sf_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_classifier(spark: SparkSession, sf_dir: str) -> toxicity.Classifier:
+    """Classifier fitted to the labelled documents, a fifth of which is held out."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return toxicity.fitted(docs.join(labels, "doc_id").where(_remainder(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether that is more likely than not."""
+    scored = toxicity.with_toxicity(_table(spark, sf_dir, "documents"), toxicity_classifier(spark, sf_dir))
+    score = F.col("toxicity")
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def private_data_replaced(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:
+    """All documents with personal data replaced by surrogates; pass a secret ``key`` to keep them unguessable."""
+    return surrogates.pseudonymized(_table(spark, sf_dir, "documents"), key)

@@ -67,17 +67,25 @@ def _typical(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 1.5 * np.exp2(levels - 1) - 0.5, 0)
 
 
-def _probe(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-    return mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 + probe * 0xD1342543DE82EF95 & (1 << 64) - 1))
+def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and step of the probes for each key at a level, as 32-bit numbers."""
+    hashes = mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
+    return (hashes >> np.uint64(32)).astype(np.uint32), hashes.astype(np.uint32) | np.uint32(1)
+
+
+def _scaled(places: np.ndarray, sizes: np.ndarray | np.uint64) -> np.ndarray:
+    """Map 32-bit numbers evenly to places below the sizes."""
+    return places.astype(np.uint64) * sizes >> np.uint64(32)
 
 
 def _filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     size = 8 * (1 + int(levels.sum() * BITS_PER_ENTRY) // 8)
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        entered = keys[levels >= level]
-        for probe in range(PROBES):
-            bits[_probe(entered, level, probe) % np.uint64(size)] = True
+        place, step = _places(keys[levels >= level], level)
+        for _ in range(PROBES):
+            bits[_scaled(place, np.uint64(size))] = True
+            place = place + step
     return np.packbits(bits, bitorder="little")
 
 
@@ -97,16 +105,20 @@ class Model:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, zero if it is not in the filter."""
         found = np.zeros(len(keys), np.int64)
-        places = np.arange(len(keys))
+        alive = np.arange(len(keys))
         own = _segment(keys, self.segments) * self.shares + (keys % np.uint64(self.shares)).astype(np.int64)
-        offsets, sizes = self.offsets[own], self.sizes[own]
         level = 1
-        while len(places):
-            for probe in range(PROBES):
-                at = offsets + _probe(keys, level, probe) % sizes
-                hit = self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-                places, keys, offsets, sizes = places[hit], keys[hit], offsets[hit], sizes[hit]
-            found[places] = level
+        while len(alive):
+            place, step = _places(keys[alive], level)
+            part = own[alive]
+            offsets, sizes = self.offsets[part], self.sizes[part]
+            hit = np.full(len(alive), True)
+            for _ in range(PROBES):
+                at = offsets + _scaled(place, sizes)
+                hit &= self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & np.uint8(1) != 0
+                place += step
+            alive = alive[hit]
+            found[alive] = level
             level += 1
         return found
 
@@ -222,7 +234,8 @@ def _score(shared, total: int, distinct: int):
         score = np.where(here, np.log10(alone), 0)[places]
         mine = here[places[second]]
         pairs, second = pairs[mine], second[mine]
-        seen = _typical(model.levels(pairs))
+        different, same = np.unique(pairs, return_inverse=True)
+        seen = _typical(model.levels(different))[same]
         score[second] = np.log10(seen + SMOOTHING * alone[places[second]])
         # Every token but a text's last is the context of the next.
         context = np.where(here, np.log10(about + SMOOTHING), 0)[places]
