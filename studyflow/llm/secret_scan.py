@@ -8,7 +8,7 @@ as a likely secret even when nothing around it says so.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,7 @@ def secret_spans(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
-    def scan(texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = encoding(ranks.value)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -75,7 +75,7 @@ def secret_spans(docs: DataFrame, ranks_path: str) -> DataFrame:
             found = (find_spans(t.as_py() or "", count) for t in batch)
             yield pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in found], kind)
 
-    return docs.withColumn("secret_spans", F.arrow_udf(scan, SPANS, F.ArrowUDFType.SCALAR_ITER)(F.col("text").cast("string")))
+    return docs.withColumn("secret_spans", F.arrow_udf(scan, SPANS)(F.col("text").cast("string")))
 
 
 def span_text(spans: Column) -> Column:

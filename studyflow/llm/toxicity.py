@@ -9,8 +9,9 @@ training looks for the window itself: it always learns from the one that scores
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,15 +70,23 @@ class Evidence:
         prior = [2 * t / max(sum(texts), 1) + 0.01 for t in texts]
         return np.log((seen[1] + prior[1]) / prior[1]) - np.log((seen[0] + prior[0]) / prior[0])
 
+    @cached_property
+    def _final(self) -> list[np.ndarray]:
+        """Odds of all slots, once there is nothing more to learn."""
+        return [self._odds(table, np.arange(1 << _TABLE_BITS), None).astype(np.float32) for table in (self.words, self.pieces)]
+
     def inputs(self, words: Words, own: int | None = None) -> np.ndarray:
         """Network inputs of each word.  For a training text, ``own`` is its label, whose sighting is left out."""
         slots, firsts = _pieces(words)
         if not len(firsts):
             return np.zeros((0, INPUTS), np.float32)
-        odds = self._odds(self.pieces, slots, own)
+        if own is None:
+            odds, own_odds = self._final[1][slots], self._final[0][_slots(words.hashes)]
+        else:
+            odds, own_odds = self._odds(self.pieces, slots, own), self._odds(self.words, _slots(words.hashes), own)
         counts = np.diff(np.r_[firsts, len(slots)])
         columns = [
-            self._odds(self.words, _slots(words.hashes), own),
+            own_odds,
             np.maximum.reduceat(odds, firsts),
             np.minimum.reduceat(odds, firsts),
             np.add.reduceat(odds, firsts) / counts,
@@ -278,10 +287,10 @@ def with_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
-    def run(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [shared.value.scores(some) for some in slices(t.as_py() for t in column)]
             yield pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
 
-    score = F.arrow_udf(run, "double", F.ArrowUDFType.SCALAR_ITER)
+    score = F.arrow_udf(run, "double")
     return docs.withColumn("toxicity", score(F.col("text").cast("binary")))

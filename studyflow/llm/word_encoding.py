@@ -155,11 +155,11 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for, looked up in the token table."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
-    def run(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: text for text, rank in ranks.value.items()}.__getitem__
         for column in columns:
             yield pa.array(
                 [b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in column], pa.binary()
             )
 
-    return encoded.withColumn("decoded", F.arrow_udf(run, "binary", F.ArrowUDFType.SCALAR_ITER)("ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(run, "binary")("ids"))
