@@ -51,9 +51,8 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ranks = tokenizer_file(RANKS)
-    encoded = word_encoding.encode(_table(spark, sf_dir, "documents"), ranks)
-    return word_encoding.decode(encoded, ranks).select(
+    both = word_encoding.encode(_table(spark, sf_dir, "documents"), tokenizer_file(RANKS), decoded=True)
+    return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -100,9 +99,8 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_classifier(spark: SparkSession, sf_dir: str) -> toxicity.Classifier:
     """Classifier fitted to the labelled documents, a fifth of which is held out."""
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    return toxicity.fitted(docs.join(labels, "doc_id").where(_remainder(5) != 0))
+    labels = _table(spark, sf_dir, "labels").where(_remainder(5) != 0)
+    return toxicity.fitted(_table(spark, sf_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -266,16 +266,18 @@ def _border(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(edges[best] + edges[best + 1]) / 2
 
 
-def fitted(labelled: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
-    """Train on a sample of ``text`` and ``toxic`` rows: ``most`` of either kind at most, chosen by a hash of the text.
+def fitted(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
+    """Train on a sample of labelled documents: ``most`` of either kind at most, chosen by a hash of their ids.
 
-    Rows whose label is neither 0 nor 1 are left out, and so are null texts.
+    ``labels`` has ``doc_id`` and ``toxic``.  Rows whose label is neither 0 nor 1 are left out, and so are null
+    texts.
     """
-    rows = labelled.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = []
-    for label in (0, 1):
-        some = rows.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        sample += some.orderBy(F.xxhash64("text"), "text").limit(most).collect()
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("doc_id is not null")
+    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]
+    few = F.broadcast(chosen[0].union(chosen[1]))  # 2 * most rows of two numbers
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(few, "doc_id")
+    sample = rows.where(F.col("text").isNotNull()).select("doc_id", "text", "toxic").collect()
+    sample.sort()
     return train([bytes(row.text) for row in sample], [row.toxic for row in sample])
 
 

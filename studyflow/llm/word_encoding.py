@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -115,51 +115,72 @@ def _encoded_words(words: DataFrame, ranks) -> DataFrame:
     return words.mapInArrow(run, "block long, ids binary")
 
 
-def _together(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    """Documents of one block from its places and the ids of its words."""
-    row = {name: unpacked(blocks.column(name)[0]) for name in ("docs", "places")}
-    low, high = (row["places"].column(name).to_numpy() for name in ("low", "high"))
-    places = low + (high << 8)
-    parts = [unpacked(data) for data in answers.column("ids")]
-    if not parts:
-        ids, starts, lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
-    else:
-        table = pa.Table.from_batches(parts).combine_chunks()
+def _reader(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
+    """Turns token ids into the bytes that they stand for."""
+    token = {rank: text for text, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(token, ids.tolist()))
+
+
+#: Documents that are put together before they are handed on.
+_ROWS = 500
+
+
+def _together(ranks, decoded: bool):
+    """Put the documents of one block together, from their places and the ids of the block's words."""
+
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        docs, places = (unpacked(blocks.column(name)[0]) for name in ("docs", "places"))
+        places = places.column("low").to_numpy() + (places.column("high").to_numpy() << 8)
+        table = pa.Table.from_batches([unpacked(d) for d in answers.column("ids")] or [_NO_WORDS]).combine_chunks()
         lists = table.column("ids").combine_chunks()
         offsets, order = lists.offsets.to_numpy(), np.argsort(table.column("place").to_numpy())
         ids, starts, lengths = lists.values.to_numpy(), offsets[:-1][order], np.diff(offsets)[order]
-    ends = np.r_[0, np.cumsum(row["docs"].column("words").to_numpy())].astype(np.int64)
-    out = []
-    for start, end in zip(ends[:-1], ends[1:], strict=True):
-        own = places[start:end]
-        sizes = lengths[own]
-        # Position of each id of the document in the block's id list.
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out.append(ids[np.repeat(starts[own], sizes) + steps].astype("<u4").tobytes())
-    return pa.table({"doc_id": row["docs"].column("doc_id"), "ids": pa.array(out, pa.binary())})
-
-
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        ends = np.r_[0, np.cumsum(docs.column("words").to_numpy())].astype(np.int64)
+        read = _reader(ranks.value) if decoded else None
+        out = []
+        for first in range(0, docs.num_rows, _ROWS):
+            names, found = docs.column("doc_id").slice(first, _ROWS), []
+            for start, end in pairwise(ends[first : first + _ROWS + 1]):
+                own = places[start:end]
+                sizes = lengths[own]
+                # Position of each id of the document in the block's id list.
+                steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                found.append(ids[np.repeat(starts[own], sizes) + steps].astype("<u4"))
+            row = {"doc_id": names, "ids": pa.array([i.tobytes() for i in found], pa.binary())}
+            if read:
+                row["decoded"] = pa.array(map(read, found), pa.binary())
+            out.append(pa.record_batch(row))
+        return pa.Table.from_batches(out)
+
+    return run
+
+
+_NO_WORDS = pa.record_batch({"place": pa.array([], pa.uint32()), "ids": pa.array([], pa.list_(pa.uint32()))})
+
+
+def encode(
+    docs: DataFrame, ranks_path: str, decoded: bool = False, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
-    Ids are those of byte-pair merging each pre-token by the ranks, without special tokens.  A null or
-    empty text has no ids.  Rows are kept as they are, repeated ids included.
+    Ids are those of byte-pair merging each pre-token by the ranks, without special tokens.  With ``decoded``,
+    the bytes that the ids decode to follow.  A null or empty text has no ids.  Rows are kept as they are,
+    repeated ids included.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     blocks = _blocks(docs, pattern, block_bytes)
     answers = _encoded_words(_dealt_words(blocks), ranks)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_together, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + ", decoded binary" * decoded
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_together(ranks, decoded), schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for, looked up in the token table."""
+    """Add ``decoded``, the bytes that stored ``ids`` stand for, looked up in the token table."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: text for text, rank in ranks.value.items()}.__getitem__
+        read = _reader(ranks.value)
         for column in columns:
-            yield pa.array(
-                [b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in column], pa.binary()
-            )
+            yield pa.array([read(np.frombuffer(ids.as_buffer(), "<u4")) for ids in column], pa.binary())
 
     return encoded.withColumn("decoded", F.arrow_udf(run, "binary")("ids"))
