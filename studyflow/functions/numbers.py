@@ -22,7 +22,8 @@ AGE_UNITS = {"YEAR": 1, "MONTH": 12, "WEEK": 52, "DAY": 365, "HOUR": 8760, "MINU
 _AGE = r"^([0-9]+(?:\.[0-9]+)?)[" + WS_CLASS + r"]*(YEAR|MONTH|WEEK|DAY|HOUR|MINUTE)"
 _AGE_NULLS = ("N/A", "NA", "NONE")
 
-_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+# The exponents that Double.toString writes: from 7 up and from -4 down.
+_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E([7-9]|[1-9][0-9]+|-[4-9]|-[1-9][0-9]+)$"
 
 
 def shortest_float_text(value: Column) -> Column:

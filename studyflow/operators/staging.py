@@ -22,18 +22,14 @@ from pyspark.sql import types as T
 from studyflow.functions.text import strip_text
 from studyflow.operators.transform import route_format
 from studyflow.operators.sequence import running_position
-from studyflow.sources.api_pages import parsed_pages
-from studyflow.sources.csv_exports import normalized_records
+from studyflow.sources.api_pages import parsed_pages, unreadable_pages
+from studyflow.sources.csv_exports import csv_ragged_lines, normalized_records
 from studyflow.sources.partner_db import requested_batch, sql_payload
 from studyflow.sources.tables import LandedInputs
 from studyflow.workspace import Workspace, path_exists, remove_own_folder
 
 DEFAULT_MAX_RECORDS = 1000
 
-# Largest control table (requests, runs) joined by broadcast; above it the
-# join shuffles instead.
-BROADCAST_ROWS = 200_000
-
 LEDGER_SOURCE_TYPES = {"csv": "csv", "api": "json_api", "sql": "sql"}
 
 STAGING_SCHEMA = T.StructType(
@@ -100,11 +96,6 @@ def flat_key(*values: Column) -> Column:
     return strip_text(F.coalesce(*[F.nullif(v, F.lit("")) for v in values]))
 
 
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a control table for broadcast only after counting it under the limit."""
-    return F.broadcast(df) if df.count() <= limit_rows else df
-
-
 # ---------------------------------------------------------------- planning
 
 
@@ -139,7 +130,7 @@ def plan_csv_runs(requests: DataFrame, exports: DataFrame) -> tuple[DataFrame, D
         reqs.select(F.col("path").alias("file_name")).distinct(), "file_name", "left_semi"
     )
     records = normalized_records(wanted)
-    small = broadcast_if_small(reqs.withColumnRenamed("path", "file_name"))
+    small = reqs.withColumnRenamed("path", "file_name")
     rec = F.col("record")
     rows = records.join(small, "file_name").select(
         "run_id",
@@ -194,7 +185,7 @@ def plan_api_runs(requests: DataFrame, pages: DataFrame, materialize=_checkpoint
     )
     kept = first_landed_pages(pages.join(reqs.select("fetch_id").distinct(), "fetch_id", "left_semi"))
     parsed = parsed_pages(kept)
-    req_pages = materialize(parsed.join(broadcast_if_small(reqs), "fetch_id").select(
+    req_pages = materialize(parsed.join(reqs, "fetch_id").select(
         "run_id",
         "requested_at",
         "fetch_id",
@@ -262,7 +253,7 @@ def plan_sql_runs(requests: DataFrame, partner: DataFrame) -> tuple[DataFrame, D
     numbered = numbered.select(
         "extract_batch", "seq", flat_key(F.col("nct_id").cast("string")).alias("nct_id"),
         sql_payload(partner).alias("payload"))
-    small = broadcast_if_small(reqs.where(F.col("batch").isNotNull()))
+    small = reqs.where(F.col("batch").isNotNull())
     rows = numbered.join(small, numbered["extract_batch"] == small["batch"]).select(
         "run_id", "seq", F.lit("sql:external").alias("source"), "nct_id", "payload", "requested_at",
         # Partner columns are fixed and none is called protocolSection.
@@ -357,6 +348,16 @@ def committed_batches(spark: SparkSession, ws: Workspace) -> list[str]:
 # ---------------------------------------------------------------- ingest
 
 
+def _store_refused(requests: DataFrame, inputs: LandedInputs, ws: Workspace, batch_id: str) -> None:
+    """Keep what staging cannot hold: export lines whose cells do not fit their header, and unreadable pages."""
+    files = requests.select(F.col("path").alias("file_name")).distinct()
+    lines = csv_ragged_lines(inputs.exports.join(files, "file_name", "left_semi"))
+    lines.write.parquet(f"{ws.quarantine}/export_lines/batch_id={batch_id}")
+    pages = inputs.pages.join(requests.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    unreadable = unreadable_pages(pages).select("page_file").join(pages, "page_file")
+    unreadable.write.parquet(f"{ws.quarantine}/pages/batch_id={batch_id}")
+
+
 def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: DataFrame | None = None) -> dict:
     """Stage every request that has no finished run yet, as one batch.
 
@@ -383,10 +384,15 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     pending = materialize(pending, "pending")
     n_pending = pending.count()
 
-    rows, outcomes = plan_runs(pending, inputs, materialize)
-    outcomes = materialize(outcomes, "outcomes")
-
-    started = outcomes.select(
+    # The run is on record before anything is read for it.
+    source = F.col("source_type")
+    started = pending.select(
+        F.col("request_id").alias("run_id"), "requested_at",
+        F.when(source == "csv", F.concat(F.lit("csv:"), "path"))
+        .when(source == "api", F.concat(F.lit("api:fetch-"), F.col("fetch_id").cast("string")))
+        .otherwise("sql:external").alias("source_name"),
+        F.when(source == "api", "json_api").otherwise(source).alias("source_type"),
+    ).select(
         "run_id", F.lit("started").alias("event"), F.lit(batch_id).alias("batch_id"),
         F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("event_time"), "requested_at", "source_name",
         "source_type", F.lit("running").alias("status"), F.lit(None).alias("records_extracted"),
@@ -395,6 +401,10 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     )
     append_ledger(started, ws)
 
+    rows, outcomes = plan_runs(pending, inputs, materialize)
+    outcomes = materialize(outcomes, "outcomes")
+    _store_refused(pending, inputs, ws, batch_id)
+
     good = outcomes.where(F.col("status") == "success").select("run_id")
     staged = rows.join(good, "run_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
     # Rebalancing on run_id keeps a run's rows together (Parquet statistics
@@ -456,6 +466,6 @@ def with_arrival(spark: SparkSession, ws: Workspace, staged: DataFrame) -> DataF
     offsets = running_position(
         runs, [], ["requested_at", "run_id"], weight=F.col("records_extracted")
     ).select("run_id", F.col("before").alias("_offset"))
-    return staged.join(broadcast_if_small(offsets), "run_id").withColumn(
+    return staged.join(offsets, "run_id").withColumn(
         "arrival", (F.col("_offset") + F.col("seq")).cast("bigint")
     ).drop("_offset")

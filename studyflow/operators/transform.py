@@ -449,7 +449,7 @@ def clean_records(parsed: DataFrame) -> DataFrame:
         F.struct(
             F.col("sex").alias("sex"),
             F.when(~flat_min_bad, F.col("min_age_years")).alias("min_age_years"),
-            F.when(~flat_min_bad, F.col("max_age_years")).alias("max_age_years"),
+            F.col("max_age_years"),
             F.col("healthy_volunteers").alias("healthy_volunteers"),
         ),
     )

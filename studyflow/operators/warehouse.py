@@ -48,6 +48,8 @@ TABLE_SCHEMAS: dict[str, str] = {
         "why_stopped string, has_results boolean, source string, first_loaded_at timestamp, "
         "last_updated_at timestamp, first_loaded_run bigint, last_updated_run bigint, versions bigint"
     ),
+    # Accepted versions of each study by run; a run that is processed again replaces its own.
+    "study_runs": "nct_id string, run_id bigint, versions bigint",
     "conditions": "condition_id bigint, name string",
     "study_conditions": "nct_id string, condition_id bigint",
     "sponsors": "sponsor_id bigint, name string, agency_class string",
@@ -176,19 +178,17 @@ def _study_rows(winners: DataFrame, now: Column) -> DataFrame:
 
 
 def upsert_studies(stored: DataFrame, winners: DataFrame, now: Column) -> DataFrame:
-    """Winners replace stored rows whole; first-load audit is kept, versions add up."""
+    """Winners replace stored rows whole; the audit of the first load is kept."""
     new = _study_rows(winners, now)
     old = stored.select(
         "nct_id",
         F.col("first_loaded_at").alias("_fla"),
         F.col("first_loaded_run").alias("_flr"),
-        F.col("versions").alias("_v"),
     )
     merged = new.join(old, "nct_id", "left").select(
-        *[c for c in new.columns if c not in ("first_loaded_at", "first_loaded_run", "versions")],
+        *[c for c in new.columns if c not in ("first_loaded_at", "first_loaded_run")],
         F.coalesce("_fla", "first_loaded_at").alias("first_loaded_at"),
         F.coalesce("_flr", "first_loaded_run").alias("first_loaded_run"),
-        (F.coalesce("_v", F.lit(0)) + F.col("versions")).alias("versions"),
     )
     kept = stored.join(winners.select("nct_id"), "nct_id", "left_anti")
     return kept.unionByName(merged.select(*stored.columns))
@@ -396,8 +396,12 @@ def load(
     winners = spark.read.parquet(f"{scratch}/winners")
 
     prev = warehouse.tables(spark)
+    counted = accepted.groupBy("nct_id", "run_id").agg(F.count("*").alias("versions"))
+    runs = prev["study_runs"].join(counted, ["nct_id", "run_id"], "left_anti").unionByName(counted)
+    versions = runs.groupBy("nct_id").agg(F.sum("versions").alias("versions"))
     new: dict[str, DataFrame] = {
-        "studies": upsert_studies(prev["studies"], winners, now),
+        "studies": upsert_studies(prev["studies"], winners.drop("versions").join(versions, "nct_id"), now),
+        "study_runs": runs,
         "conditions": grow_dimension(prev["conditions"], condition_names(accepted), "condition_id"),
         "countries": grow_dimension(prev["countries"], country_names(accepted), "country_id"),
         "sponsors": grow_sponsors(prev["sponsors"], sponsor_classes(accepted, per_run)),

@@ -4,8 +4,8 @@ Every function takes ``(spark, input_dir)``, where ``input_dir`` holds the
 landed tables (``ingest_requests``, ``registry_pages``, ``export_files``,
 ``partner_trials``) as Parquet.  Jobs that need staged or loaded data run
 the pipeline in a workspace under the session's shared checkpoint folder:
-staging is idempotent, so it is built once per input folder, and each
-warehouse is loaded once and then read from its published snapshot.
+staging takes only requests it has not seen, and a warehouse is loaded once
+for each state of the staging, so new requests show up in every job.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from studyflow.functions import (
     title_case,
     validate_id,
 )
-from studyflow.operators.staging import read_staging, run_ledger as ledger_rows, with_arrival
+from studyflow.operators.staging import committed_batch_ids, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
     DATE_FIELDS,
     FLAT_AGE_PATTERN,
@@ -68,22 +68,26 @@ def staged_workspace(spark: SparkSession, input_dir: str, purpose: str = "pipeli
     return ws
 
 
+def _loaded_warehouse(spark: SparkSession, ws: Workspace, name: str, process) -> Warehouse:
+    """The warehouse that holds exactly what is staged now, loaded if this state is new."""
+    batches, digest = committed_batch_ids(spark, ws).agg(
+        F.count("*"), F.sum(F.xxhash64("batch_id").cast("decimal(38,0)"))).first()
+    wh = Warehouse(ws.warehouse(f"{name}-{batches}-{digest or 0}"))
+    if wh.current_version(spark) is None:
+        process(spark, ws, wh)
+    return wh
+
+
 def single_call_warehouse(spark: SparkSession, input_dir: str) -> tuple[Workspace, Warehouse]:
     """Warehouse loaded by one call over all staging."""
     ws = staged_workspace(spark, input_dir)
-    wh = Warehouse(ws.warehouse("single-call"))
-    if wh.current_version(spark) is None:
-        jobs.process_staged(spark, ws, wh)
-    return ws, wh
+    return ws, _loaded_warehouse(spark, ws, "single-call", jobs.process_staged)
 
 
 def per_run_warehouse(spark: SparkSession, input_dir: str) -> tuple[Workspace, Warehouse]:
     """Warehouse loaded run by run, in run order, with its own staging and ledger."""
     ws = staged_workspace(spark, input_dir, "per-run")
-    wh = Warehouse(ws.warehouse("per-run"))
-    if wh.current_version(spark) is None:
-        jobs.process_runs_in_order(spark, ws, wh)
-    return ws, wh
+    return ws, _loaded_warehouse(spark, ws, "per-run", jobs.process_runs_in_order)
 
 
 def _partner(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -301,7 +305,7 @@ def flat_eligibility(spark: SparkSession, input_dir: str) -> DataFrame:
         F.struct(
             F.col("sex").alias("sex"),
             F.when(~F.col("min_bad"), F.col("min_v")).alias("min_age_years"),
-            F.when(~F.col("min_bad"), F.col("max_v")).alias("max_age_years"),
+            F.col("max_v").alias("max_age_years"),
             F.lit(None).cast("boolean").alias("healthy_volunteers"),
         ),
     )
@@ -375,7 +379,7 @@ def ingest_sql(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_ingest_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Staging built by streaming the landed requests through the ingest job."""
     ws = Workspace.for_inputs(spark, input_dir, "stream")
-    stream_ingest(spark, input_dir, LandedInputs.load(spark, input_dir), ws, file_glob="ingest_requests.parquet")
+    stream_ingest(spark, f"{input_dir}/ingest_requests.parquet", lambda: LandedInputs.load(spark, input_dir), ws)
     return read_staging(spark, ws).select("run_id", "seq", "source", "nct_id", "payload")
 
 

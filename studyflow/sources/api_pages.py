@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = "studies array<string>, nextPageToken string"
+PAGE_FIELDS = "studies:array<string>,nextPageToken:string"
 
 
 def page_parsed(body: Column) -> Column:
-    """Page struct (studies as JSON texts, nextPageToken); fields null when unreadable."""
-    return F.from_json(body, PAGE_SCHEMA)
+    """Page struct (studies as JSON texts, nextPageToken); null when the body is not one JSON object.
 
-
-def page_readable(body: Column, parsed: Column) -> Column:
-    """True when the body is one JSON object.
-
-    A page with a studies array is readable without a second look; only
-    bodies whose parse gave no array are checked again for being an object.
+    Read as a list, a body with text after its object, or with several objects, gives another number of
+    elements than one.
     """
-    return F.when(parsed["studies"].isNotNull(), F.lit(True)).otherwise(
-        F.json_object_keys(body).isNotNull()
-    )
+    listed = F.from_json(
+        F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{PAGE_FIELDS}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, listed[0])
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -31,7 +26,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         *[c for c in pages.columns if c != "body"],
         F.col("_p.studies").alias("studies"),
         F.col("_p.nextPageToken").alias("next_page_token"),
-        page_readable(F.col("body"), F.col("_p")).alias("readable"),
+        F.col("_p").isNotNull().alias("readable"),
     )
 
 

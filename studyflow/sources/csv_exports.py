@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.text import strip_text
 
-# One record: runs of unquoted text or quoted sections (which may span
-# lines), then a line end.  Possessive quantifiers keep the regex engine
+# A quoted section, which may span lines, only opens at the start of a
+# field; a quote anywhere else is text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# One record: fields between commas, then a line end.  Possessive quantifiers keep the regex engine
 # from backtracking, and long quoted cells are consumed by one
 # character-class loop, so cell length does not grow the stack.
-RECORD_PATTERN = r'((?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+")*+)(?:\r\n|\n|\r)'
+RECORD_PATTERN = rf'((?:(?:{_QUOTED})?+[^,\r\n]*+,)*+(?:{_QUOTED})?+[^,\r\n]*+)(?:\r\n|\n|\r)'
 
 # One field, always preceded by a comma (a comma is put before the record),
 # so every match consumes input and empty fields are never skipped.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = rf',((?:{_QUOTED})?+[^,]*+)'
 
 # Cell texts read as missing, exactly as the pandas CSV reader's default list.
 NA_TOKENS = (
@@ -39,9 +42,11 @@ def split_records(body: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text of a field; what follows a closing quote belongs to it."""
+    quoted = field.startswith('"') & field.rlike(f"^{_QUOTED}")
+    section = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    inner = F.replace(F.substr(section, F.lit(2), F.length(section) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, F.concat(inner, F.substr(field, F.length(section) + 1))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

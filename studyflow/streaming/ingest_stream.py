@@ -11,6 +11,8 @@ when staging is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,21 +24,24 @@ from studyflow.workspace import Workspace
 def start_request_stream(
     spark: SparkSession,
     requests_dir: str,
-    inputs: LandedInputs,
+    inputs: Callable[[], LandedInputs],
     ws: Workspace,
     file_glob: str = "*.parquet",
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start streaming the request files landing in ``requests_dir`` into staging.
+    """Start streaming the requests landing in ``requests_dir``, a folder or one file, into staging.
+
+    ``inputs`` lists the landed tables; it is asked anew for every micro-batch, so data that lands after the
+    stream has started is found.
 
     Files whose names match ``file_glob``, in the folder or any folder below
     it, are taken oldest first, at most
     ``files_per_batch`` per micro-batch.  With ``available_now`` the query
     stages everything landed so far and stops; otherwise it keeps polling.
     """
-    schema = inputs.requests.schema
+    schema = inputs().requests.schema
     source = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -46,7 +51,7 @@ def start_request_stream(
     )
 
     def stage(batch: DataFrame, epoch_id: int) -> None:
-        ingest(spark, inputs, ws, requests=batch)
+        ingest(spark, inputs(), ws, requests=batch)
 
     writer = (
         source.writeStream.foreachBatch(stage)
@@ -57,7 +62,7 @@ def start_request_stream(
     return writer.start()
 
 
-def stream_ingest(spark: SparkSession, requests_dir: str, inputs: LandedInputs, ws: Workspace,
+def stream_ingest(spark: SparkSession, requests_dir: str, inputs: Callable[[], LandedInputs], ws: Workspace,
                   file_glob: str = "*.parquet", files_per_batch: int = 1) -> None:
     """Stage every request file landed in ``requests_dir`` and wait for the stream to finish."""
     query = start_request_stream(spark, requests_dir, inputs, ws, file_glob=file_glob,

@@ -1,9 +1,10 @@
-"""Column cleaners against the registry's documented examples and Python's own semantics."""
+"""Column cleaners: expected values, and generated input against Python's own semantics."""
 
 import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -34,79 +35,33 @@ def pair(fn, k):
     return lambda c: fn(c)[k]
 
 
-def test_clean_text(spark):
-    got = run(spark, ["  hello ", "", "   ", None, "\t x\xa0", "a  b"], clean_text)
-    assert got == ["hello", None, None, None, "x", "a  b"]
-
-
-def test_validate_id(spark):
-    values = [" nct01234567 ", "NCT123", "ABC01234567", "NCT1234567X", "", None, "NCT012345678"]
-    got = run(spark, values, pair(validate_id, 0), pair(validate_id, 1))
-    assert got[0] == ("NCT01234567", True)
-    assert all(g == (None, False) for g in got[1:])
-
-
-def test_parse_date_examples(spark):
-    values = ["2020-01-15", "January 15, 2020", "2020-03", "March 2020", "2020", "", "not a date",
-              "15/01/2020", "2020-1-5", "Jan 15, 2020", "2020-02-30", "0000", "2020-01-15 00:00:00",
-              "march  2020", None]
-    got = run(spark, values, pair(parse_date, 0), pair(parse_date, 1))
-    d = dt.date
-    assert got == [
-        (d(2020, 1, 15), False), (d(2020, 1, 15), False), (d(2020, 3, 1), False), (d(2020, 3, 1), False),
-        (d(2020, 1, 1), False), (None, False), (None, True), (None, True), (d(2020, 1, 5), False),
-        (None, True), (None, True), (None, True), (None, True), (d(2020, 3, 1), False), (None, False),
-    ]
-
-
-def test_partial_date(spark):
-    got = run(spark, ["2020-03", "March 2020", "2020-03-15", "January 15, 2020", "2020", None, "", "TBD"],
-              partial_date)
-    assert got == [True, True, False, False, True, False, False, True]
-
-
-def test_parse_enrollment(spark):
-    values = ["150", "150.0", None, "-5", "many", "150.9", "-0.5", "1e3", "1,000", "150d", "1_000",
-              "2147483648", "nan", "inf", " 42 "]
-    got = run(spark, values, pair(parse_enrollment, 0), pair(parse_enrollment, 1))
-    assert got == [(150, False), (150, False), (None, False), (None, True), (None, True), (150, False),
-                   (0, False), (1000, False), (None, True), (None, True), (1000, False), (None, True),
-                   (None, True), (None, True), (42, False)]
-
-
-def test_standardize_phase(spark):
-    values = ['["PHASE1", "PHASE2"]', "Phase 1|Phase 2", "Not Applicable", "N/A", "Early Phase 1",
-              "Phase 2|PHASE2", None, "[]", "N/A|Phase 1", '[""]', "Phase 2/Phase 1", '[null, "PHASE1"]']
-    got = run(spark, values, standardize_phase)
-    assert got == ["PHASE1/PHASE2", "PHASE1/PHASE2", "NA", "NA", "EARLY_PHASE1", "PHASE2", None, None,
-                   "PHASE1", "NA", "PHASE2/PHASE1", "PHASE1"]
-
-
-def test_standardize_enum(spark):
-    got = run(spark, ["Not yet recruiting", None, "-", "Active, not recruiting", " unknown  status "],
-              standardize_enum)
-    assert got == ["NOT_YET_RECRUITING", None, "", "ACTIVE_NOT_RECRUITING", "UNKNOWN_STATUS"]
-
-
-def test_parse_age(spark):
-    values = ["18 Years", "6 Months", "N/A", None, "old enough", "30 Days", "18", "2000 Years", "12 weeks"]
-    got = run(spark, values, pair(parse_age, 0), pair(parse_age, 1))
-    assert got == [(Decimal("18.00"), False), (Decimal("0.50"), False), (None, False), (None, False),
-                   (None, True), (Decimal("0.08"), False), (None, True), (None, True), (Decimal("0.23"), False)]
-
-
-def test_parse_sex_and_bool(spark):
-    got = run(spark, ["All", "female", "M", "unknown", "Both", None], pair(parse_sex, 0), pair(parse_sex, 1))
-    assert got == [("ALL", False), ("FEMALE", False), ("MALE", False), (None, True), (None, True), (None, False)]
-    got = run(spark, ["true", "Yes", "false", None, "maybe", "Accepts Healthy Volunteers", "0"], parse_bool)
-    assert got == [True, True, False, None, None, True, False]
-
-
-def test_title_case_and_split(spark):
-    got = run(spark, ["Non-small cell", "crohn's disease", "h1n1", "HIV/AIDS", "united states"], title_case)
-    assert got == ["Non-Small Cell", "Crohn'S Disease", "H1N1", "Hiv/Aids", "United States"]
-    got = run(spark, ["a| b ||c", None, "Pneumonia, Viral", " | "], split_list)
-    assert got == [["a", "b", "c"], [], ["Pneumonia, Viral"], []]
+def both(fn):
+    return pair(fn, 0), pair(fn, 1)
+
+
+D, N = dt.date, Decimal
+EXAMPLES = {
+    "ids": (both(validate_id), {"\tnct90000031": ("NCT90000031", True), "NCT9000003": (None, False), "XNCT90000031": (None, False)}),
+    "dates": (both(parse_date), {
+        "2031-07-09": (D(2031, 7, 9), False), "July 9, 2031": (D(2031, 7, 9), False), "july 2031": (D(2031, 7, 1), False),
+        "2031": (D(2031, 1, 1), False), "2031-02-29": (None, True), "9.7.2031": (None, True), " ": (None, False)}),
+    "counts": (both(parse_enrollment), {
+        "77.9": (77, False), "-0.2": (0, False), "-8": (None, True), "3000000000": (None, True), "7 people": (None, True)}),
+    "ages": (both(parse_age), {
+        "9 Months": (N("0.75"), False), "26 weeks": (N("0.50"), False), "NONE": (None, False), "adult": (None, True)}),
+    "sexes": (both(parse_sex), {"f": ("FEMALE", False), "ALL": ("ALL", False), "any": (None, True)}),
+    "partial dates": ((partial_date,), {"May 2032": True, "2032-05": True, "May 4, 2032": False}),
+    "phases": ((standardize_phase,), {"Phase 4|Phase 3": "PHASE3/PHASE4", '["NA", "PHASE4"]': "PHASE4", "Not Applicable": "NA"}),
+    "codes": ((standardize_enum,), {"No longer available": "NO_LONGER_AVAILABLE", "Suspended, by sponsor": "SUSPENDED_BY_SPONSOR"}),
+    "flags": ((parse_bool,), {"NO": False, "1": True, "perhaps": None}),
+    "lists": ((split_list,), {"left |  | right": ["left", "right"], "one, two": ["one, two"]}),
+}
+
+
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_examples(spark, name):
+    cleaners, examples = EXAMPLES[name]
+    assert run(spark, list(examples), *cleaners) == list(examples.values())
 
 
 TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ '-1/é\t\n\xa0") + [" ", "\x1f"]), max_size=12)

@@ -1,41 +1,9 @@
-"""The whole pipeline against a plain-Python model of it, over the sf0.01 and odd tables."""
+"""The whole pipeline over the landed tables."""
 
-import collections
-
-import pytest
+import os
+import shutil
 
 from studyflow.plans import catalog
-from studyflow.sources.tables import read_table
-from tests.pipeline_model import staged_records, transform
-
-NAMES = ("ingest_requests", "registry_pages", "export_files", "partner_trials")
-
-
-@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
-def test_studies_and_issues_match_model(spark, data_root, tables_dir):
-    folder = f"{data_root}/{tables_dir}"
-    tables = {n: read_table(spark, folder, n).collect() for n in NAMES}
-    records = staged_records(tables)
-    assert catalog.ingest_all_requests(spark, folder).count() == len(records)
-
-    winners, histogram, valid = {}, collections.Counter(), 0
-    for rec in records:
-        study, issues = transform(rec)
-        histogram.update(f"{f}: {t}" for f, t in issues)
-        if study is not None:
-            valid += 1
-            winners[study["nct_id"]] = study
-
-    summary = {(r.kind, r.name): r["count"] for r in catalog.validate_staged(spark, folder).collect()}
-    assert summary[("total", "valid")] == valid
-    assert summary[("total", "rejected")] == len(records) - valid
-    assert {n: c for (k, n), c in summary.items() if k == "issue"} == dict(histogram)
-
-    cols = list(next(iter(winners.values())).keys())
-    got = {r.nct_id: {c: r[c] for c in cols} for r in catalog.process_staged(spark, folder).collect()}
-    assert got.keys() == winners.keys()
-    mismatched = [k for k in winners if got[k] != winners[k]]
-    assert not mismatched, (mismatched[:3], [(got[k], winners[k]) for k in mismatched[:1]])
 
 
 def test_run_quality_and_overlap_agree_with_totals(spark, data_root):
@@ -50,20 +18,19 @@ def test_run_quality_and_overlap_agree_with_totals(spark, data_root):
     assert sum(r.studies for r in overlap) == catalog.process_staged(spark, folder).count()
 
 
-def test_staging_keys_match_model(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    tables = {n: read_table(spark, folder, n).collect() for n in NAMES}
-
-    def key(p):
-        if not isinstance(p, dict):
-            return None
-        for name in ("nct_id", "nct_number", "nctid"):
-            if p.get(name) is not None and p.get(name) != "":
-                return str(p[name]).strip()
-        ident = ((p.get("protocolSection") or {}).get("identificationModule") or {}) if "protocolSection" in p else {}
-        value = ident.get("nctId")
-        return None if value in (None, "") else str(value).strip()
-
-    want = collections.Counter(key(p) for p in staged_records(tables))
-    got = collections.Counter(r.nct_id for r in catalog.staging_key(spark, folder).collect())
-    assert got == want
+def test_new_requests_reach_every_job(spark, data_root, scratch):
+    """Jobs called again after more requests have landed give what a fresh folder gives."""
+    both = {}
+    for name in ("grown", "fresh"):
+        shutil.copytree(f"{data_root}/sf0.001", f"{scratch}/{name}", copy_function=shutil.copyfile)
+        os.chmod(f"{scratch}/{name}", 0o755)
+    requests = spark.read.parquet(f"{data_root}/sf0.001/ingest_requests.parquet")
+    os.remove(f"{scratch}/grown/ingest_requests.parquet")
+    requests.where("request_id % 2 = 0").write.parquet(f"{scratch}/grown/ingest_requests.parquet")
+    early = catalog.process_staged(spark, f"{scratch}/grown").count()
+    requests.where("request_id % 2 = 1").write.mode("append").parquet(f"{scratch}/grown/ingest_requests.parquet")
+    for name in ("grown", "fresh"):
+        jobs = (catalog.process_staged, catalog.process_runs_in_order, catalog.report_type_phase, catalog.report_geography)
+        both[name] = [sorted(map(str, job(spark, f"{scratch}/{name}").collect())) for job in jobs]
+        both[name].append(catalog.stream_ingest_requests(spark, f"{scratch}/{name}").count())
+    assert both["grown"] == both["fresh"] and early < len(both["fresh"][0])

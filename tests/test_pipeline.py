@@ -104,10 +104,10 @@ def test_stream_restart_stages_each_run_once(spark, data_root, scratch):
     half = len(requests) // 2
     for i, req in enumerate(requests[:half]):
         land(i, req)
-    stream_ingest(spark, landing, inputs, ws, file_glob="*.parquet")
+    stream_ingest(spark, landing, lambda: inputs, ws, file_glob="*.parquet")
     for i, req in enumerate(requests[half:], half):
         land(i, req)
-    stream_ingest(spark, landing, inputs, ws, file_glob="*.parquet")
+    stream_ingest(spark, landing, lambda: inputs, ws, file_glob="*.parquet")
     batch = Workspace(f"{scratch}/batch")
     ingest(spark, inputs, batch)
     assert rows(read_staging(spark, ws)) == rows(read_staging(spark, batch))
@@ -150,7 +150,7 @@ def test_late_landing_keeps_arrival_order(spark, data_root, scratch):
     for i, req in enumerate(inputs.requests.orderBy(F.desc("requested_at")).collect()):
         spark.createDataFrame([req], schema).coalesce(1).write.parquet(f"{landing}/part-{i:04d}")
     ws = Workspace(f"{scratch}/stream")
-    stream_ingest(spark, landing, inputs, ws, file_glob="*.parquet")
+    stream_ingest(spark, landing, lambda: inputs, ws, file_glob="*.parquet")
     batch = Workspace(f"{scratch}/batch")
     ingest(spark, inputs, batch)
     cols = ("arrival", "run_id", "seq")

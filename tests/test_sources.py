@@ -86,3 +86,17 @@ def test_partner_query_shapes(spark):
                "SELECT nct_id FROM partner_trials WHERE extract_batch = 1", None]
     df = spark.createDataFrame([(q,) for q in queries], "query string")
     assert [r[0] for r in df.select(requested_batch(F.col("query"))).collect()] == [9, 11, None, None]
+
+
+def test_quotes_inside_a_field_are_text(spark):
+    body = 'id,title\n1,5" tube\n2,"a ""b"", c"\n3,6" tube\n'
+    exports = spark.createDataFrame([("f.csv", body)], "file_name string, body string")
+    assert [r.record["title"] for r in csv_records(exports).orderBy("record_no").collect()] == ['5" tube', 'a "b", c', '6" tube']
+
+
+def test_only_one_whole_object_is_a_page(spark):
+    bodies = ['{"studies": [{"a": 1}]}', "{}", '{"studies": []} more', '{"studies": []}{"studies": []}', "{'studies': []}", "[1]", '{"studies": [']
+    pages = spark.createDataFrame([(b,) for b in bodies], "body string")
+    from studyflow.sources.api_pages import parsed_pages
+
+    assert [r.readable for r in parsed_pages(pages).collect()] == [True, True] + [False] * 5

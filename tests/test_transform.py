@@ -1,114 +1,78 @@
-"""Staged payloads to clean studies and issues, record by record."""
+"""Staged records and the studies and issues expected of them."""
 
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from studyflow.operators.transform import transform_staged
 from tests.records import api, flat, staged_frame
 
 
-def transform(spark, payloads):
-    rows = transform_staged(staged_frame(spark, payloads)).orderBy("seq").collect()
-    return [(r.accepted, r.study.asDict(recursive=True) if r.study else None,
-             [i.asDict() for i in r.issues]) for r in rows]
-
-
-def kinds(issues):
-    return [(i["field_name"], i["issue_type"]) for i in issues]
-
-
-def test_api_sample(spark):
-    [(ok, s, issues)] = transform(spark, [api()])
-    assert ok
-    assert s["nct_id"] == "NCT04280705" and s["phase"] == "PHASE3" and s["enrollment"] == 1062
-    assert s["enrollment_type"] == "ACTUAL" and s["has_results"] is True
-    assert s["primary_completion_date"] == dt.date(2020, 5, 1)
-    assert s["conditions"] == ["Covid-19"]
-    assert [(x["name"], x["agency_class"], x["role"]) for x in s["sponsors"]] == [
-        ("NIAID", "NIH", "LEAD"), ("Some University", "OTHER", "COLLABORATOR")]
-    assert s["interventions"] == [{"intervention_type": "DRUG", "name": "Remdesivir", "description": "IV infusion"}]
-    assert s["locations"][0]["country"] == "United States"
-    assert s["outcomes"] == [{"outcome_type": "PRIMARY", "measure": "Time to recovery", "time_frame": "Day 29"}]
-    assert s["eligibility"] == {"sex": "ALL", "min_age_years": Decimal("18.00"), "max_age_years": Decimal("99.00"),
-                                "healthy_volunteers": False}
-    assert kinds(issues) == [("primary_completion_date", "partial_date")]
-    assert issues[0]["action"] == "approximated_to_period_start" and issues[0]["raw_value"] == "2020-05"
-
-
-def test_api_mutations(spark):
-    out = transform(spark, [
-        api(protocolSection__statusModule__completionDateStruct={"date": "2019-01-01"}),
-        api(protocolSection__designModule__enrollmentInfo={"count": "-10"}),
-        api(protocolSection__identificationModule={"nctId": "BAD_ID", "briefTitle": "x"}),
-        api(protocolSection__identificationModule={"nctId": "NCT04280705"}),
-        {},
-        {"protocolSection": None, "hasResults": True},
-        api(protocolSection__designModule__enrollmentInfo={"count": 1e12}),
-    ])
-    ok, s, issues = out[0]
-    assert ok and s["completion_date"] is None
-    assert ("completion_date", "completion_before_start") in kinds(issues)
-    assert [i["raw_value"] for i in issues if i["issue_type"] == "completion_before_start"] == ["2019-01-01"]
-    ok, s, issues = out[1]
-    assert ok and s["enrollment"] is None and ("enrollment", "invalid_enrollment") in kinds(issues)
-    assert out[2][0] is False and kinds(out[2][2]) == [("nct_id", "invalid_nct_id")]
-    assert out[2][2][0]["raw_value"] == "BAD_ID" and out[2][2][0]["nct_id"] is None
-    assert out[3][0] is False and kinds(out[3][2]) == [("brief_title", "missing_value")]
-    assert out[3][2][0]["nct_id"] == "NCT04280705"
-    for rejected in out[4:6]:
-        assert rejected[0] is False and rejected[2][0]["raw_value"] == "None"
-    ok, s, issues = out[6]
-    assert s["enrollment"] is None and issues[0]["raw_value"] == "1000000000000.0"
-
-
-def test_flat_sample(spark):
-    [(ok, s, issues)] = transform(spark, [flat()])
-    assert ok and issues == []
-    assert s["nct_id"] == "NCT04321174" and s["study_type"] == "INTERVENTIONAL"
-    assert s["overall_status"] == "COMPLETED" and s["phase"] == "PHASE2/PHASE3" and s["enrollment"] == 500
-    assert s["start_date"] == dt.date(2020, 5, 14) and s["completion_date"] == dt.date(2021, 12, 1)
-    assert s["conditions"] == ["Covid-19", "Pneumonia, Viral"]
-    assert [i["intervention_type"] for i in s["interventions"]] == ["BIOLOGICAL", "OTHER"]
-    assert s["locations"] == [{"facility": "Hamilton Health Sciences", "city": "Hamilton", "state": "Ontario",
-                               "country": "Canada"}]
-    assert [(x["name"], x["role"]) for x in s["sponsors"]] == [
-        ("McMaster University", "LEAD"), ("Canadian Blood Services", "COLLABORATOR")]
-    assert s["eligibility"] == {"sex": "ALL", "min_age_years": Decimal("18.00"), "max_age_years": None,
-                                "healthy_volunteers": None}
-    assert s["outcomes"] == [] and s["has_results"] is False and s["enrollment_type"] is None
-
-
-def test_flat_mutations(spark):
-    out = transform(spark, [
-        flat(interventions="Just A Name"),
-        flat(locations="Small Clinic, France"),
-        flat(age="18 Years to 65 Years (Adult)"),
-        flat(completion_date="April 1, 2020"),
-        {k if k != "nct_number" else "nct_id": v for k, v in flat().items()},
-        flat(nct_number="not-an-id"),
-        flat(title=None),
-        flat(start_date="sometime soon"),
-        flat(locations="Site, Seoul, Korea, Republic of|Lab, , Spain|Solo"),
-        flat(nct_number="", nct_id="NCT04321174"),
-    ])
-    assert out[0][1]["interventions"] == [{"intervention_type": None, "name": "Just A Name", "description": None}]
-    assert out[1][1]["locations"] == [{"facility": "Small Clinic", "city": None, "state": None, "country": "France"}]
-    e = out[2][1]["eligibility"]
-    assert (e["min_age_years"], e["max_age_years"]) == (Decimal("18.00"), Decimal("65.00"))
-    assert out[3][1]["completion_date"] is None and ("completion_date", "completion_before_start") in kinds(out[3][2])
-    assert out[4][0] is True
-    assert out[5][0] is False and kinds(out[5][2]) == [("nct_id", "invalid_nct_id")]
-    assert out[6][0] is False and kinds(out[6][2]) == [("brief_title", "missing_value")]
-    assert out[7][0] is True and out[7][1]["start_date"] is None and ("start_date", "invalid_date") in kinds(out[7][2])
-    assert out[8][1]["locations"] == [
-        {"facility": "Site", "city": "Seoul", "state": "Korea", "country": "Republic Of"},
-        {"facility": "Lab", "city": None, "state": "", "country": "Spain"},
-        {"facility": "Solo", "city": None, "state": None, "country": None},
-    ]
-    # An empty string under the first alias wins over a later alias and is an invalid id.
-    assert out[9][0] is False and out[9][2][0]["raw_value"] == ""
-
-
-def test_phase_na_from_sql_text(spark):
-    [(ok, s, _)] = transform(spark, [flat(phases=None, phase="N/A")])
-    assert s["phase"] == "NA"
+def outcome(spark, payload):
+    """The study (None if rejected) and the (field, type, raw value) of each issue."""
+    row = transform_staged(staged_frame(spark, [payload])).first()
+    study = row.study.asDict(recursive=True) if row.accepted else None
+    return study, [(i.field_name, i.issue_type, i.raw_value) for i in row.issues]
+
+
+def test_nested_record(spark):
+    study, issues = outcome(spark, api())
+    expected = {
+        "nct_id": "NCT90000017", "phase": "PHASE2", "enrollment": 84, "enrollment_type": "ESTIMATED",
+        "start_date": dt.date(2031, 9, 12), "completion_date": dt.date(2033, 2, 1), "has_results": False,
+        "conditions": ["Sleep Loss", "Fatigue"],
+        "locations": [{"facility": "Pier Ward", "city": "Bergen", "state": None, "country": "Norway"}],
+        "outcomes": [{"outcome_type": "SECONDARY", "measure": "Hours slept", "time_frame": "6 weeks"}],
+        "eligibility": {"sex": "FEMALE", "min_age_years": Decimal("2.50"), "max_age_years": None, "healthy_volunteers": True},
+    }
+    assert {name: study[name] for name in expected} == expected
+    assert issues == [("completion_date", "partial_date", "2033-02")]
+
+
+def test_flat_record(spark):
+    study, issues = outcome(spark, flat())
+    expected = {
+        "nct_id": "NCT90000024", "phase": "PHASE1/PHASE2", "overall_status": "ENROLLING_BY_INVITATION", "enrollment": 36,
+        "start_date": dt.date(2030, 10, 3), "completion_date": dt.date(2031, 6, 20),
+        "conditions": ["Appetite, Low", "Wound Healing"],
+        "interventions": [{"intervention_type": "DIETARY_SUPPLEMENT", "name": "Kelp", "description": None},
+                          {"intervention_type": None, "name": "Plain water", "description": None}],
+        "locations": [{"facility": "Ward 9", "city": "Porto", "state": "Norte", "country": "Portugal"}],
+        "eligibility": {"sex": "MALE", "min_age_years": Decimal("21.00"), "max_age_years": Decimal("40.00"), "healthy_volunteers": None},
+    }
+    assert {name: study[name] for name in expected} == expected
+    assert [(s["name"], s["role"]) for s in study["sponsors"]] == [("Tide Foundation", "LEAD"), ("Quay Hospital", "COLLABORATOR")]
+    assert issues == []
+
+
+@pytest.mark.parametrize("payload, issue", [
+    (api(nct_id="NCT77"), ("nct_id", "invalid_nct_id", "NCT77")),
+    (api(title=" \t"), ("brief_title", "missing_value", None)),
+    (flat(nct_number="EU-2031-5"), ("nct_id", "invalid_nct_id", "EU-2031-5")),
+])
+def test_rejected_records_have_one_issue(spark, payload, issue):
+    study, issues = outcome(spark, payload)
+    assert study is None and [i[:2] for i in issues] == [issue[:2]]
+    assert issue[2] is None or issues[0][2] == issue[2]
+
+
+@pytest.mark.parametrize("cells, field, value, issue", [
+    ({"completion_date": "2029-12-31"}, "completion_date", None, ("completion_date", "completion_before_start", "2029-12-31")),
+    ({"start_date": "spring 2030"}, "start_date", None, ("start_date", "invalid_date", "spring 2030")),
+    ({"enrollment": "a dozen"}, "enrollment", None, ("enrollment", "invalid_enrollment", "a dozen")),
+])
+def test_repaired_fields(spark, cells, field, value, issue):
+    study, issues = outcome(spark, flat(**cells))
+    assert study[field] == value and issue in issues
+
+
+def test_text_that_looks_like_a_number_keeps_its_spelling(spark):
+    study, _ = outcome(spark, api(title="2.5E3"))
+    assert study["brief_title"] == "2.5E3"
+
+
+def test_a_bad_minimum_age_leaves_the_maximum(spark):
+    study, issues = outcome(spark, flat(age="4000 Years to 52 Years"))
+    assert study["eligibility"]["min_age_years"] is None and study["eligibility"]["max_age_years"] == Decimal("52.00")
+    assert ("age", "invalid_age", "4000 Years to 52 Years") in issues

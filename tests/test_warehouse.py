@@ -22,31 +22,31 @@ def staged(spark, runs):
 
 def test_later_flat_version_replaces_api_version(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
-    res = load(spark, staged(spark, [(1, 1, [api()]), (2, 2, [flat(nct_number="NCT04280705")])]), wh)
+    res = load(spark, staged(spark, [(1, 1, [api()]), (2, 2, [flat(nct_number="NCT90000017")])]), wh)
     assert res["loaded"] == 2
     studies = wh.table(spark, "studies").collect()
     assert len(studies) == 1 and studies[0].has_results is False and studies[0].versions == 2
     assert wh.table(spark, "outcomes").count() == 0
     # The superseded version's condition stays in the dimension without a link.
     names = {r.name for r in wh.table(spark, "conditions").collect()}
-    assert "Covid-19" in names and "Pneumonia, Viral" in names
+    assert "Fatigue" in names and "Wound Healing" in names
     linked = wh.table(spark, "study_conditions").join(wh.table(spark, "conditions"), "condition_id")
-    assert {r.name for r in linked.collect()} == {"Covid-19", "Pneumonia, Viral"}
+    assert {r.name for r in linked.collect()} == {"Appetite, Low", "Wound Healing"}
 
 
 def test_rejected_version_changes_nothing(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
-    res = load(spark, staged(spark, [(1, 1, [api()]), (2, 2, [api(protocolSection__identificationModule={
-        "nctId": "NCT04280705", "briefTitle": "  "})])]), wh)
+    res = load(spark, staged(spark, [(1, 1, [api()]), (2, 2, [api(identificationModule={
+        "nctId": "NCT90000017", "briefTitle": "  "})])]), wh)
     assert res["rejected"] == 1
     [s] = wh.table(spark, "studies").collect()
-    assert s.brief_title == "Adaptive COVID-19 Treatment Trial"
+    assert s.brief_title == "Light therapy for shift workers"
 
 
 def test_sponsor_class_first_occurrence_then_filled_by_later_call(spark, scratch):
-    first = api(protocolSection__sponsorCollaboratorsModule={"leadSponsor": {"name": "Acme", "class": None}})
-    second = api(protocolSection__identificationModule={"nctId": "NCT00000002", "briefTitle": "B"},
-                 protocolSection__sponsorCollaboratorsModule={"leadSponsor": {"name": "Acme", "class": "NIH"}})
+    first = api(sponsorCollaboratorsModule={"leadSponsor": {"name": "Acme", "class": None}})
+    second = api(identificationModule={"nctId": "NCT00000002", "briefTitle": "B"},
+                 sponsorCollaboratorsModule={"leadSponsor": {"name": "Acme", "class": "NIH"}})
     batch = staged(spark, [(1, 1, [first]), (2, 2, [second])])
     one = Warehouse(f"{scratch}/one")
     load(spark, batch, one)
@@ -65,11 +65,11 @@ def test_processing_twice_doubles_only_the_issue_log(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
     batch = staged(spark, [(1, 1, [api(), flat()])])
     load(spark, batch, wh)
-    before = {n: sorted(map(tuple, wh.table(spark, n).drop("first_loaded_at", "last_updated_at", "versions")
+    before = {n: sorted(map(tuple, wh.table(spark, n).drop("first_loaded_at", "last_updated_at")
                             .collect())) for n in ["studies", "conditions", "sponsors", "study_locations"]}
     issues = wh.issue_log(spark).count()
     load(spark, batch, wh)
-    after = {n: sorted(map(tuple, wh.table(spark, n).drop("first_loaded_at", "last_updated_at", "versions")
+    after = {n: sorted(map(tuple, wh.table(spark, n).drop("first_loaded_at", "last_updated_at")
                            .collect())) for n in before}
     assert before == after
     assert wh.issue_log(spark).count() == 2 * issues
