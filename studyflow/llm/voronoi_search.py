@@ -46,7 +46,8 @@ def needed_cells(pivots: np.ndarray, query_radius: dict[int, float], cells: dict
 
         # Rounding may not cost a partner.
         slack = 1e-9 * (1 + np.abs(center).max())
-        sure = max(center[c] - spread(c, full) for c, (_, full) in cells.items()) - slack
+        enough = [center[c] - spread(c, full) for c, (_, full) in cells.items() if np.isfinite(full)]
+        sure = max(enough, default=-np.inf) - slack
         near[own] = [c for c, (radius, _) in cells.items() if center[c] + spread(c, radius) >= sure]
     return near
 
