@@ -10,7 +10,7 @@ from studyflow.functions.text import (
 )
 from studyflow.functions.dates import parse_date, partial_date
 from studyflow.functions.numbers import json_number_text, parse_age, parse_enrollment
-from studyflow.functions.codes import parse_bool, parse_sex, standardize_phase, validate_id
+from studyflow.functions.codes import json_truth, parse_bool, parse_sex, standardize_phase, validate_id
 
 __all__ = [
     "WHITESPACE",
@@ -24,6 +24,7 @@ __all__ = [
     "json_number_text",
     "parse_age",
     "parse_enrollment",
+    "json_truth",
     "parse_bool",
     "parse_sex",
     "standardize_phase",

@@ -92,3 +92,18 @@ def bool_from_code(t: Column) -> Column:
 def parse_bool(col: Column) -> Column:
     """Yes/no wording to a boolean; unknown wording, empty and null give null."""
     return bool_from_code(code_text(col))
+
+
+def json_truth(value: Column) -> Column:
+    """Whether a JSON value (variant) says anything: false if absent, null, false, 0, "", [] or {}.
+
+    The wording of text is not read, so the text ``false`` is true.
+    """
+    kind, text = F.schema_of_variant(value), value.cast("string")
+    return (
+        F.when(value.isNull() | (kind == "VOID"), False)
+        .when(kind == "STRING", text != "")
+        .when(kind == "BOOLEAN", text == "true")
+        .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), ~text.isin("[]", "{}"))
+        .otherwise(F.coalesce(text.try_cast("double") != 0, F.lit(False)))
+    )

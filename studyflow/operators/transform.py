@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from studyflow.functions import (
     clean_text,
     json_number_text,
-    parse_bool,
+    json_truth,
     partial_date,
     split_list,
     standardize_enum,
@@ -238,7 +238,7 @@ def api_raw_columns(record: Column) -> list[Column]:
         design["enrollmentInfo"]["type"].alias("r_enrollment_type"),
         *[dates[f].alias(f"r_{f}") for f in DATE_FIELDS],
         status["whyStopped"].alias("r_why_stopped"),
-        F.coalesce(parse_bool(has_results), F.lit(False)).alias("r_has_results"),
+        json_truth(has_results).alias("r_has_results"),
         F.coalesce(ps["conditionsModule"]["conditions"], _empty("array<string>")).alias("r_conditions"),
         api_sponsor_entries(F.coalesce(ps["sponsorCollaboratorsModule"], no_sponsors)).alias("r_sponsors"),
         api_intervention_entries(ps["armsInterventionsModule"]).alias("r_interventions"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions import (
     clean_text,
+    json_truth,
     parse_age,
     parse_sex,
     split_list,
@@ -101,6 +102,12 @@ def _api_elements(spark: SparkSession, input_dir: str) -> DataFrame:
     return raw_records(as_api, parse=True)
 
 
+def _all_elements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Study elements of the registry's pages and of those fetched for their results."""
+    pages = [study_elements(read_table(spark, input_dir, name)) for name in ("registry_pages", "results_pages")]
+    return pages[0].unionByName(pages[1])
+
+
 def _protocol(spark: SparkSession, input_dir: str) -> DataFrame:
     """Study elements with their parsed nested record ``ps``."""
     elements = study_elements(read_table(spark, input_dir, "registry_pages"))
@@ -227,6 +234,13 @@ def durations(spark: SparkSession, input_dir: str) -> DataFrame:
     return p.select("record_id", F.datediff("completion_date", "start_date").alias("duration_days"))
 
 
+def has_results(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether the study of each API element has posted results, however the flag is written."""
+    record = F.from_json("study", "hasResults variant")
+    return _all_elements(spark, input_dir).select("page_file", "pos", record["hasResults"].alias("flag")).select(
+        "page_file", "pos", json_truth(F.col("flag")).alias("has_results"))
+
+
 # ------------------------------------------------------------ nested and packed lists
 
 
@@ -439,6 +453,19 @@ def enrollment_repair(spark: SparkSession, input_dir: str) -> DataFrame:
                     F.when(bad, F.col("r_enrollment")).alias("raw_value"))
 
 
+def enrollment_type_repair(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Enrollment types of accepted API elements: actual or estimated, others nulled with an issue."""
+    elements = _all_elements(spark, input_dir).select(
+        "page_file", "pos", F.col("study").alias("payload"), F.lit("api").alias("format"))
+    accepted = raw_records(elements, parse=True).where("accepted")
+    bad = F.col("enrollment_type_invalid")
+    return accepted.select(
+        "page_file", "pos", "nct_id", "enrollment_type",
+        F.when(bad, F.lit("unknown_value")).alias("issue_type"),
+        F.when(bad, F.lit("set_null")).alias("action"),
+        F.when(bad, F.col("r_enrollment_type")).alias("raw_value"))
+
+
 def date_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     t = _transformed(spark, input_dir).where("accepted")
 
@@ -467,6 +494,14 @@ def date_order_repair(spark: SparkSession, input_dir: str) -> DataFrame:
                     F.col("order_issue_raw").alias("issue_raw_value"))
 
 
+def cleaned_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every staged record in one study shape, with its issues by field and type."""
+    staged = read_staging(spark, staged_workspace(spark, input_dir))
+    study = [F.col("study")[c].alias(c) for c in STUDY_COLUMNS if c not in ("nct_id", "duration_days", "source")]
+    return transform_staged(staged, keep=["run_id", "seq"]).select(
+        "run_id", "seq", "accepted", "nct_id", *study, F.sort_array("issues").alias("issues"))
+
+
 def validate_staged(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dry-run totals and issue histogram over all staging."""
     return jobs.validate_staged(spark, staged_workspace(spark, input_dir))

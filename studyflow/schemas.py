@@ -43,7 +43,7 @@ PROTOCOL_SECTION = _struct(
     eligibilityModule=S,
 )
 
-API_RECORD = _struct(protocolSection=PROTOCOL_SECTION, hasResults=S)
+API_RECORD = _struct(protocolSection=PROTOCOL_SECTION, hasResults=T.VariantType())
 
 ELIGIBILITY_MODULE = _struct(sex=S, minimumAge=S, maximumAge=S, healthyVolunteers=S)
 

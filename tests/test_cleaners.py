@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studyflow.functions import (
     clean_text,
     json_number_text,
+    json_truth,
     parse_age,
     parse_bool,
     parse_date,
@@ -145,3 +146,14 @@ def test_json_number_text_matches_json_spelling(spark, values):
     leaf = F.from_json("doc", "n string")["n"]
     got = [r[0] for r in df.orderBy("i").select(json_number_text(leaf)).collect()]
     assert got == [json.dumps(v) for v in values]
+
+
+def test_json_values_are_true_if_they_say_anything(spark):
+    expected = {
+        "true": True, "false": False, "null": False, "0": False, "0.0": False, "-2": True, "1e400": True, '""': False, '" "': True,
+        '"false"': True, '"0"': True, "[]": False, "[0]": True, "{}": False, '{"a": null}': True,
+    }
+    rows = spark.createDataFrame([(f'{{"flag": {v}}}', w) for v, w in expected.items()] + [("{}", False)], "record string, wanted boolean")
+    flag = F.from_json("record", "flag variant")["flag"]
+    wrong = rows.withColumn("flag", flag).withColumn("found", json_truth(F.col("flag"))).where("not (found <=> wanted)")
+    assert [r.record for r in wrong.select("record").collect()] == []
