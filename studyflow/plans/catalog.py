@@ -23,6 +23,8 @@ from studyflow.functions import (
     title_case,
     validate_id,
 )
+from studyflow.operators import adverse_events, dead_letters as refused
+from studyflow.operators.history import field_changes
 from studyflow.operators.staging import committed_batch_ids, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
     DATE_FIELDS,
@@ -69,12 +71,12 @@ def staged_workspace(spark: SparkSession, input_dir: str, purpose: str = "pipeli
     return ws
 
 
-def _loaded_warehouse(spark: SparkSession, ws: Workspace, name: str, process) -> Warehouse:
-    """The warehouse that holds exactly what is staged now, loaded if this state is new."""
+def _loaded_warehouse(spark: SparkSession, ws: Workspace, name: str, process, loads: int = 1) -> Warehouse:
+    """The warehouse that holds exactly what is staged now, loaded ``loads`` times if this state is new."""
     batches, digest = committed_batch_ids(spark, ws).agg(
         F.count("*"), F.sum(F.xxhash64("batch_id").cast("decimal(38,0)"))).first()
     wh = Warehouse(ws.warehouse(f"{name}-{batches}-{digest or 0}"))
-    if wh.current_version(spark) is None:
+    while len(wh.published_loads(spark)) < loads:
         process(spark, ws, wh)
     return wh
 
@@ -480,7 +482,7 @@ def date_repair(spark: SparkSession, input_dir: str) -> DataFrame:
             issue(f).alias("issue_type"),
             F.when(issue(f) == "invalid_date", F.lit("set_null"))
             .when(issue(f) == "partial_date", F.lit("approximated_to_period_start")).alias("action"),
-            F.col(f"r_{f}").alias("raw_value"),
+            F.when(issue(f).isNotNull(), F.col(f"r_{f}")).alias("raw_value"),
         ) for f in DATE_FIELDS
     ])
     return t.select("run_id", "seq", "nct_id", F.inline(rows)).select(
@@ -502,6 +504,30 @@ def cleaned_records(spark: SparkSession, input_dir: str) -> DataFrame:
         "run_id", "seq", "accepted", "nct_id", *study, F.sort_array("issues").alias("issues"))
 
 
+def study_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every change of a study's fields between its successive accepted versions."""
+    ws = staged_workspace(spark, input_dir)
+    # Written first: the comparison reads the versions three times.
+    cleaned = f"{ws.scratch()}/cleaned"
+    jobs.transformed_staging(spark, ws).write.parquet(cleaned)
+    return field_changes(spark.read.parquet(cleaned))
+
+
+def dead_letters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Unreadable page files, failed runs and rejected records, stored with reason and content."""
+    ws = staged_workspace(spark, input_dir)
+    # Written first: a filter on the outcome would repeat the parsing inside the filter.
+    gate = f"{ws.scratch()}/gate"
+    _transformed(spark, input_dir).select("run_id", "seq", "accepted", "reject_issue", "payload").write.parquet(gate)
+    pages = [refused.refused_pages(read_table(spark, input_dir, name)) for name in ("registry_pages", "results_pages")]
+    rows = (
+        pages[0].unionByName(pages[1])
+        .unionByName(refused.refused_runs(ledger_rows(spark, ws)))
+        .unionByName(refused.refused_records(spark.read.parquet(gate)))
+    )
+    return refused.store(spark, rows, f"{ws.quarantine}/dead_letters")
+
+
 def validate_staged(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dry-run totals and issue histogram over all staging."""
     return jobs.validate_staged(spark, staged_workspace(spark, input_dir))
@@ -599,6 +625,20 @@ def issue_log(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.issue_log(spark).select("run_id", "nct_id", "field_name", "issue_type", "raw_value", "action")
 
 
+def process_staged_twice(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The issue log after two load calls over the same staging: every issue is logged by both."""
+    ws = staged_workspace(spark, input_dir)
+    wh = _loaded_warehouse(spark, ws, "twice", jobs.process_staged, loads=2)
+    return wh.issue_log(spark).select("run_id", "nct_id", "field_name", "issue_type", "raw_value", "action")
+
+
+def load_adverse_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Adverse events of every study with posted results, after loading all landed results pages."""
+    folder = Workspace.for_inputs(spark, input_dir, "results").warehouse()
+    adverse_events.load_events(spark, read_table(spark, input_dir, "results_pages"), folder)
+    return adverse_events.stored_events(spark, folder)
+
+
 def constraint_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Violations per integrity rule of the loaded warehouse."""
     _, wh = single_call_warehouse(spark, input_dir)
