@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.llm import hilbert_search, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, voronoi_search, word_encoding
+from studyflow.llm import copy_groups, hilbert_search, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, voronoi_search, word_encoding
 from studyflow.llm.vocabulary import tokenizer_file
 from studyflow.llm.workers import ship_library
 
@@ -72,16 +72,20 @@ def largest_vector_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return voronoi_search.largest_products(_table(spark, sf_dir, "embeddings"), finite, F.col("vec_id") % 50 == 0, 5)
 
 
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences for byte-level training."""
-    return packed_corpus(_table(spark, sf_dir, "documents"))
+    """All documents packed into sequences for byte-level training; near copies never share one."""
+    docs = _table(spark, sf_dir, "documents").withColumn("size", _size())
+    return packing.packed(copy_groups.with_copy_group(docs, ["doc_id", "size", "source"]), SEQUENCE_BYTES)
 
 
 def packed_corpus(docs: DataFrame) -> DataFrame:
-    """Packing plan of a documents table; texts that differ only in case count as copies."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    """Packing plan of documents without near copies; only texts that differ in case alone count as copies."""
     return packing.packed(
-        docs.select("doc_id", size.alias("size"), "source", F.xxhash64(F.lower("text")).alias("cluster")), SEQUENCE_BYTES
+        docs.select("doc_id", _size().alias("size"), "source", F.xxhash64(F.lower("text")).alias("cluster")), SEQUENCE_BYTES
     )
 
 

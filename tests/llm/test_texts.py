@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from studyflow.llm import golay, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, word_encoding
+from studyflow.llm import copy_groups, golay, jobs, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, word_encoding
 from studyflow.llm.vocabulary import encoding, read_ranks, tokenizer_file
 from studyflow.llm.workers import ship_library
 
@@ -153,6 +153,18 @@ def test_packing(docs, spark):
             assert len(names) == len(set(names))
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join(words[:at] + ["changed"] + words[at:]) for at in (20, 100, 250)] + [None, "short"]
+    rows = [(i, t, f"source{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    plan = jobs.packed_documents(spark, scratch).collect()
+    assert sorted(r.doc_id for r in plan) == [0, 1, 2, 3, 4]
+    groups = copy_groups.with_copy_group(spark.read.parquet(f"{scratch}/documents.parquet"), ["doc_id"]).collect()
+    assert len({r.cluster for r in groups if r.doc_id < 3}) == 1 and len({r.cluster for r in groups}) == 3
+    assert len({r.bin_id for r in plan if r.doc_id < 3}) == 3
+
+
 def test_toxicity_on_held_out_texts(docs, nothing, spark):
     random = np.random.default_rng(1)
     words = ["".join(random.choice(list("abdeiklnorst"), 6)) for _ in range(800)]
