@@ -35,12 +35,22 @@ DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 #: Names in code and paths: words joined by separators, each with digits only at its end.
 IDENTIFIER = re.compile(r"[+/_-]*(?:[A-Z]*[a-z]*|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)[0-9]*(?:[+/_-]+(?:[A-Z]*[a-z]+|[A-Z]+|)[0-9]*)*")
+SEPARATOR = re.compile(r"[+/_-]")
+LETTERS = re.compile(r"[A-Za-z]+")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _looks_public(run: str) -> bool:
-    return bool(DIGEST.fullmatch(run) or UUID.fullmatch(run) or IDENTIFIER.fullmatch(run))
+def _tokenizes_badly(parts: list[str], count_tokens) -> bool:
+    return sum(map(len, parts)) < MAX_CHARS_PER_TOKEN * sum(map(count_tokens, parts))
+
+
+def _looks_public(run: str, count_tokens) -> bool:
+    """Digests, UUIDs, and names whose letters are words; keys in groups have the form of names, but no words."""
+    if DIGEST.fullmatch(run) or UUID.fullmatch(run):
+        return True
+    named = SEPARATOR.search(run) and IDENTIFIER.fullmatch(run)
+    return bool(named) and not _tokenizes_badly(LETTERS.findall(run), count_tokens)
 
 
 def find_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
@@ -51,7 +61,7 @@ def find_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
     spans += [
         ("random", *m.span())
         for m in RUN.finditer(text)
-        if not _looks_public(m[0]) and len(m[0]) < MAX_CHARS_PER_TOKEN * count_tokens(m[0])
+        if _tokenizes_badly([m[0]], count_tokens) and not _looks_public(m[0], count_tokens)
     ]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -121,6 +121,15 @@ def test_secrets(docs, nothing, spark):
     assert secret_scan.redacted(docs, RANKS).count() == len(TEXTS) and secret_scan.secret_spans(nothing, RANKS).count() == 0
 
 
+def test_random_keys_in_one_case_or_in_groups():
+    # Keys made up for the test.
+    codec = encoding(read_ranks(RANKS))
+    for key in ("QWJXKZPLMVBNRTYHGFDS", "xkqzjwvprmtnbhgdlfscwqpz", "AB12-CD34-EF56-GH78-JK90"):
+        assert secret_scan.find_spans(f"id {key}.", lambda t: len(codec.encode_ordinary(t))) == [("random", 3, 3 + len(key))]
+    for name in ("a_long_function_name_2", "internationalization", "src/main/resources/table_10", "2024-01-02-03-04-05-06"):
+        assert secret_scan.find_spans(name, lambda t: len(codec.encode_ordinary(t))) == []
+
+
 def test_surrogates(docs, nothing, spark):
     # People, addresses and numbers made up for the test.
     texts = ["Mrs. Ada Quill met Mr Quill at 10.20.30.40", "Г-жа Нина Волкова, ada.q@post.example.org", "Mr Quill, 10.20.30.41, +1 (312) 555-0100", None, "plain"]
