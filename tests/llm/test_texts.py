@@ -145,6 +145,19 @@ def test_surrogates(docs, nothing, spark):
     assert surrogates.pseudonymized(docs, "key").count() == len(TEXTS) and surrogates.pseudonymized(nothing, "key").count() == 0
 
 
+def test_whole_names_are_replaced_everywhere(spark):
+    # People made up for the test.
+    texts = [
+        "Mr. McDonald and Mrs. O'Brien met Ms Mary Smith-Jones. Later McDonald's friend Mary left O'Brien.",
+        "Mr J. Smith saw Dr. Quill; Smith, J. Smith and QUILL ate. The Plan J stays.", "Prof. Anna Maria van Dorn wrote Anna Dorn.x@post.example.org",
+    ]
+    new = [r.text for r in surrogates.pseudonymized(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    for part in ("Donald", "Mc", "Brien", "O'", "Mary", "Smith", "Jones", "J. ", "Quill", "QUILL", "Anna", "Maria", "Dorn"):
+        assert not any(part in text for text in new), (part, new)
+    words = new[0].split()
+    assert words[1] + "'s" == words[10] and words[4] + "." == words[-1] and words[7] == words[12] and "The Plan J stays." in new[1]
+
+
 def test_packing(docs, spark):
     random = np.random.default_rng(5)
     rows = [(i, int(random.integers(0, 300)), f"s{min(i % 7, 3)}" if i % 5 else None, i // 3) for i in range(500)] + [(None, None, None, None)]
