@@ -158,6 +158,14 @@ def test_whole_names_are_replaced_everywhere(spark):
     assert words[1] + "'s" == words[10] and words[4] + "." == words[-1] and words[7] == words[12] and "The Plan J stays." in new[1]
 
 
+def test_short_forms_do_not_run_out_of_surrogates(spark):
+    # Addresses and numbers made up for the test.
+    units = [("email", f"{c}@example.com") for c in "abcdefghijklmnopq"] + [("address", ".".join(f"{i:04}")) for i in range(6000)]
+    units += [("phone", "+1 2 34 56")]
+    drawn = surrogates.surrogate_table(spark.createDataFrame(units, "kind string, unit string"), "key").collect()
+    assert len({(r.kind, r.surrogate) for r in drawn}) == len(units) and not {(r.kind, r.surrogate) for r in drawn} & set(units)
+
+
 def test_packing(docs, spark):
     random = np.random.default_rng(5)
     rows = [(i, int(random.integers(0, 300)), f"s{min(i % 7, 3)}" if i % 5 else None, i // 3) for i in range(500)] + [(None, None, None, None)]
