@@ -11,7 +11,7 @@ Fingerprints that share a key are compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from studyflow.llm import golay
 from studyflow.llm.components import components
@@ -51,19 +52,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * counts > total, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed long) of every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``fingerprint`` (as a signed long) of every document.
+
+    A null text counts as empty.
+    """
+    names = ["doc_id", *keep, "fingerprint"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            *others, texts = batch.columns
             values = np.fromiter(
                 (fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts)
             )
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*others, pa.array(values.view(np.int64))], names)
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return source.mapInArrow(run, "doc_id long, fingerprint long")
+    others = docs.select(F.col("doc_id").cast("long"), *keep)
+    source = docs.select(F.col("doc_id").cast("long"), *keep, F.col("text").cast("binary"))
+    return source.mapInArrow(run, StructType([*others.schema, StructField("fingerprint", LongType())]))
 
 
 def candidate_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +166,19 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return keyed.repartition("key").mapInArrow(compare, "a long, b long")
 
 
+def grouped(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``near_duplicates`` with the columns to ``keep`` and ``root``, which names the group even without ids."""
+    prints = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    group = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(group, "root").select("fingerprint", "root", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", *keep, "fingerprint", "root", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -171,20 +190,24 @@ def near_duplicates(
     each other; a group whose ids are all null has a null ``component_id``; an empty table gives an
     empty result.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    group = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(group, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, shingle_words, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate group: the one with the smallest ``doc_id``.
+    """The documents with one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document.  Rows without a ``doc_id`` stay, as nothing tells
-    which of them to drop.
+    Each row goes by its own text, also where rows share a ``doc_id``; rows without one come last.
     """
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    rows = stored(grouped(hashed, keep=["_text"]).groupBy("root", "doc_id", "_text").count(), "group-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")
+    first = rows.groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first._text")
+
+    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        right = right.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_other"))
+        return left.join(right, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_other")), how)
+
+    kept = joined(hashed, joined(rows, first, "left_anti"), "left_anti")
+    repeated = joined(rows.where("count > 1"), first, "left_semi")
+    once = joined(kept, repeated, "left_anti")
+    return once.union(joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text"])).select(*docs.columns)

@@ -73,6 +73,12 @@ def test_near_duplicates(docs, nothing):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 6, 7, 8, None}
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rows = [(1, "one two three"), (2, "one two three"), (2, "four five six"), (3, "seven eight"), (3, "seven eight"), (None, "nine ten"), (None, "nine ten")]
+    kept = simhash.without_near_duplicates(ship_library(spark).createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_token_counts_match_the_library(docs, nothing):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     got = Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in piece_count.token_counts(docs, PIECES).collect())
