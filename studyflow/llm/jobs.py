@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.llm import copy_groups, hilbert_search, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, voronoi_search, word_encoding
+from studyflow.llm import copy_groups, exact_copies, hilbert_search, language_model, packing, piece_count, secret_scan, simhash, surrogates, toxicity, voronoi_search, word_encoding
 from studyflow.llm.vocabulary import tokenizer_file
 from studyflow.llm.workers import ship_library
 
@@ -29,6 +29,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the equal one that stays, taken in by a stream over the documents' files."""
+    copies = exact_copies.exact_copies(ship_library(spark), f"{sf_dir}/documents.parquet")
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
 def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their places, and all spans."""
     found = secret_scan.secret_spans(_table(spark, sf_dir, "documents"), tokenizer_file(RANKS))
