@@ -18,8 +18,11 @@ from studyflow.llm.hot_keys import joined_to_groups
 from studyflow.llm.storage import stored
 from studyflow.workspace import shared_root
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State is kept on disk; each partition of it takes only the room that it needs, however many there are.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def single_spaced(text: Column) -> Column:
@@ -42,30 +45,32 @@ def _run(result: DataFrame, state: str, name: str, sink: str, mode: str, path: s
 
 
 def updated_state(spark: SparkSession, folder: str, state: str, digest: Callable[[Column], Column] = sha256) -> tuple[DataFrame, DataFrame]:
-    """Take in the documents that are new in ``folder``; return all digests, and the state kept for each.
+    """Take in the documents that are new in ``folder``; return all digests, and the state of repeated ones.
 
-    Digests have ``doc_id``, ``digest`` and ``place``; the state has ``digest``, ``first`` (id and place of the
-    smallest id, rows without an id last) and ``copies``.  A call that stops midway is continued by the next one.
+    Digests have ``doc_id``, ``digest`` and ``place``; the state, given for repeated digests, has ``digest``,
+    ``first`` (id and place of the smallest id, rows without an id last) and ``copies``.  A call that stops midway
+    is continued by the next one.
     """
     schema = spark.read.parquet(folder).select("doc_id", "text").schema
     files = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
     seen = files.select("doc_id", digest(single_spaced(F.col("text"))).alias("digest"), _place())
     _run(seen, state, "digest-stream", "parquet", "append", f"{state}/digests")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")
         digests = spark.readStream.schema(seen.schema).parquet(f"{state}/digests")
         groups = digests.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
         _run(groups, state, "group-stream", "noop", "update")
+        kept = spark.read.format("statestore").load(f"{state}/group-stream")
+        kept = kept.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("copies"))
+        repeated = stored(kept.where("copies > 1"), "repeated-digests")
     finally:
-        spark.conf.set(STATE_STORE, before)
-    kept = spark.read.format("statestore").load(f"{state}/group-stream")
-    return (
-        spark.read.schema(seen.schema).parquet(f"{state}/digests"),
-        kept.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("copies")),
-    )
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    return spark.read.schema(seen.schema).parquet(f"{state}/digests"), repeated
 
 
 def exact_copies(spark: SparkSession, folder: str, state: str | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -80,8 +85,7 @@ def exact_copies(spark: SparkSession, folder: str, state: str | None = None, dig
     they are taken in.
     """
     state = state or f"{shared_root(spark)}/llm/exact-copies-{uuid.uuid4().hex}"
-    digests, groups = updated_state(spark, folder, state, digest)
-    repeated = stored(groups.where("copies > 1"), "repeated-digests")
+    digests, repeated = updated_state(spark, folder, state, digest)
     alone = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")
     rows = joined_to_groups(digests, repeated, "digest", "copies", "left").select(
         "doc_id", "digest", "place", F.coalesce("first", alone).alias("first"), F.coalesce("copies", F.lit(1)).alias("copies")
