@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyflow.llm.hot_keys import joined_to_groups
 from studyflow.llm.storage import stored
 
 
@@ -14,10 +15,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _star(neighbours: DataFrame, keep: Column) -> DataFrame:
     """Point the kept neighbours of every node at the smallest member of its neighbourhood."""
-    lowest = neighbours.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    lowest = neighbours.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("links"))
     return (
-        neighbours.where(keep)
-        .join(lowest, "a")
+        joined_to_groups(neighbours.where(keep), lowest.select("a", F.least("a", "low").alias("low"), "links"), "a", "links")
         .select(F.col("b").alias("a"), F.col("low").alias("b"))
         .where("a <> b")
         .distinct()
@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b`` (long).  The result has one row per linked node: ``node``
     and ``root``.  Each pass first hangs the larger neighbours of every node on the neighbourhood's
     minimum, then the smaller ones, so a chain's length shrinks by a constant factor per pass and a
-    node with very many neighbours is only ever the small side of a join.  An empty link table gives
+    node with very many neighbours is broadcast to its links, not joined in one task.  An empty link table gives
     an empty result.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,15 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_corpus(docs: DataFrame) -> DataFrame:
-    """Packing plan of documents without near copies; only texts that differ in case alone count as copies."""
-    return packing.packed(
-        docs.select("doc_id", _size().alias("size"), "source", F.xxhash64(F.lower("text")).alias("cluster")), SEQUENCE_BYTES
+    """Training sequences of documents without near copies, in parts with their bytes.
+
+    Only texts that differ in case alone count as copies.  A null text counts as empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    items = docs.select(
+        "doc_id", _size().alias("size"), "source", F.xxhash64(F.lower(text)).alias("cluster"), text.cast("binary").alias("content")
     )
+    return packing.packed(items, SEQUENCE_BYTES)
 
 
 def _remainder(parts: int) -> Column:
@@ -122,6 +129,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def private_data_replaced(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with personal data replaced by surrogates; pass a secret ``key`` to keep them unguessable."""
-    return surrogates.pseudonymized(_table(spark, sf_dir, "documents"), key)
+def private_data_replaced(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    Keep the ``key`` secret, and pass the same one to get the same surrogates again; without one a new key is
+    drawn and forgotten.
+    """
+    return surrogates.pseudonymized(_table(spark, sf_dir, "documents"), key or secrets.token_hex(32))

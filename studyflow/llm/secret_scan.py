@@ -33,9 +33,10 @@ MAX_CHARS_PER_TOKEN = 2.2
 #: Random-looking but public: digests of the usual lengths, and UUIDs.
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
-#: Names in code and paths: words joined by separators, each with digits only at its end.
-IDENTIFIER = re.compile(r"[+/_-]*(?:[A-Z]*[a-z]*|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)[0-9]*(?:[+/_-]+(?:[A-Z]*[a-z]+|[A-Z]+|)[0-9]*)*")
-SEPARATOR = re.compile(r"[+/_-]")
+#: Names in code and paths are words joined by separators, each with digits only at its end.
+SEPARATORS = re.compile(r"[+/_-]+")
+FIRST_WORD = re.compile(r"(?:[A-Z]*[a-z]*|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)[0-9]*")
+LATER_WORD = re.compile(r"(?:[A-Z]*[a-z]+|[A-Z]+)[0-9]*|[0-9]+")
 LETTERS = re.compile(r"[A-Za-z]+")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -45,12 +46,19 @@ def _tokenizes_badly(parts: list[str], count_tokens) -> bool:
     return sum(map(len, parts)) < MAX_CHARS_PER_TOKEN * sum(map(count_tokens, parts))
 
 
+def _is_name(run: str) -> bool:
+    """Whether separators part the run into words.  Each is tested on its own, so long runs take no longer for it."""
+    if not SEPARATORS.search(run):
+        return False
+    words = list(filter(None, SEPARATORS.split(run)))
+    return not words or bool(FIRST_WORD.fullmatch(words[0])) and all(map(LATER_WORD.fullmatch, words[1:]))
+
+
 def _looks_public(run: str, count_tokens) -> bool:
     """Digests, UUIDs, and names whose letters are words; keys in groups have the form of names, but no words."""
     if DIGEST.fullmatch(run) or UUID.fullmatch(run):
         return True
-    named = SEPARATOR.search(run) and IDENTIFIER.fullmatch(run)
-    return bool(named) and not _tokenizes_badly(LETTERS.findall(run), count_tokens)
+    return _is_name(run) and not _tokenizes_badly(LETTERS.findall(run), count_tokens)
 
 
 def find_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
@@ -112,10 +120,12 @@ def redacted(docs: DataFrame, ranks_path: str, mark: str = "[secret]") -> DataFr
     def finish(done: Column) -> Column:
         return F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
 
-    found = secret_spans(docs, ranks_path)
+    # All columns travel in one, so none can clash with those added here.
+    found = secret_spans(docs.select(F.struct("*").alias("document"), "text"), ranks_path)
     text = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, step, finish)).otherwise(F.col("text"))
-    changed = found.withColumn("text", text)
+    changed = found.select("document", F.size("secret_spans").alias("n_secrets"), text.alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        changed = changed.withColumn("n_chars", F.coalesce(length, "n_chars"))
-    return changed.select(*docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("n_secrets") > 0, length).otherwise(F.col("document")["n_chars"])
+    return changed.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from studyflow.llm import golay
 from studyflow.llm.components import components
+from studyflow.llm.hot_keys import joined_to_groups
 from studyflow.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -171,12 +172,14 @@ def grouped(
 ) -> DataFrame:
     """``near_duplicates`` with the columns to ``keep`` and ``root``, which names the group even without ids."""
     prints = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-fingerprints")
     roots = components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    group = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(group, "root").select("fingerprint", "root", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", *keep, "fingerprint", "root", "component_id")
+    rooted = stored(rooted, "fingerprint-roots")
+    group = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")), "copy-groups")
+    named = joined_to_groups(rooted, group, "root", "members").select("fingerprint", "root", "component_id", "copies")
+    named = stored(named, "named-fingerprints")
+    return joined_to_groups(prints, named, "fingerprint", "copies").select("doc_id", *keep, "fingerprint", "root", "component_id")
 
 
 def near_duplicates(
@@ -198,16 +201,17 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Each row goes by its own text, also where rows share a ``doc_id``; rows without one come last.
     """
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    rows = stored(grouped(hashed, keep=["_text"]).groupBy("root", "doc_id", "_text").count(), "group-rows")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")
-    first = rows.groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first._text")
+    # All columns travel in one, so none can clash with those added here.
+    hashed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
+    rows = stored(grouped(hashed, keep=["content"]).groupBy("root", "doc_id", "content").count(), "group-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")
+    first = rows.groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first.content")
 
     def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        right = right.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_other"))
-        return left.join(right, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_other")), how)
+        right = right.select(F.col("doc_id").alias("other_id"), F.col("content").alias("other"))
+        return left.join(right, F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("content") == F.col("other")), how)
 
     kept = joined(hashed, joined(rows, first, "left_anti"), "left_anti")
     repeated = joined(rows.where("count > 1"), first, "left_semi")
     once = joined(kept, repeated, "left_anti")
-    return once.union(joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text"])).select(*docs.columns)
+    return once.union(joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "content"])).select("document.*")

@@ -1,6 +1,7 @@
 """Operators on texts against brute force, the libraries they agree with, and exact round trips."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -218,3 +219,45 @@ def test_toxicity_on_held_out_texts(docs, nothing, spark):
     rows = toxicity.with_toxicity(docs, classifier).collect()
     assert len(rows) == len(TEXTS) and all(0 <= r.toxicity <= 1 for r in rows) and toxicity.with_toxicity(nothing, classifier).count() == 0
     assert toxicity.train([], []).scores([b"anything"])[0] < 0.5
+
+
+#: Texts made up to be as hard as possible to match, a million characters or so each.
+HARD = {
+    "separators": "+-" * 500_000 + "aB1c", "capitalized words": "Mr Quill " + "Word " * 200_000, "dotted parts": "me@" + "a." * 500_000 + "b",
+    "initials": "Mr " + "A." * 500_000, "hyphens": "Mr Quill " + "A1-" * 300_000, "digits": "7" * 1_000_000, "spaces": "token" + " " * 1_000_000,
+    "letters": "xQ" * 500_000, "numbers": "123-" * 250_000,
+}
+
+
+def test_no_text_is_too_hard(spark):
+    table = ship_library(spark).createDataFrame([(i, t) for i, t in enumerate(HARD.values())], "doc_id long, text string")
+    for result in (surrogates.pseudonymized(table, "key"), secret_scan.redacted(table, RANKS)):
+        started = time.monotonic()
+        assert len(result.collect()) == len(HARD)
+        assert time.monotonic() - started < 120
+
+
+def test_input_columns_survive(spark):
+    # People and credentials made up for the test.
+    names = ["doc_id", "text", "pattern", "name", "known", "old", "new", "between", "document", "content", "secret_spans", "toxicity", "n_secrets"]
+    row = [1, "Mr Quill, 078-05-1120, token = abcdefgh1234", *names[2:]]
+    table = ship_library(spark).createDataFrame([row], "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    results = surrogates.pseudonymized(table, "key").drop("n_replaced"), secret_scan.redacted(table, RANKS), simhash.without_near_duplicates(table)
+    for result in results:
+        got = result.first().asDict()
+        assert list(got) == names and all(got[n] == n for n in names[2:])
+        assert got["text"] != row[1] or result is results[2]
+    assert "078-05-1120" not in results[0].first().text
+
+
+def test_sequences_hold_their_documents(docs):
+    items = docs.withColumn("source", F.col("score"))
+    parts = jobs.packed_corpus(items).collect()
+    sequences, texts = {}, {}
+    for r in sorted(parts, key=lambda r: (r.bin_id, r.position)):
+        assert len(r.content) == r["size"]
+        sequences[r.bin_id] = sequences.get(r.bin_id, b"") + r.content
+    assert max(map(len, sequences.values())) == jobs.SEQUENCE_BYTES
+    for r in sorted(parts, key=lambda r: r.start):
+        texts[r.doc_id] = texts.get(r.doc_id, b"") + r.content
+    assert all(texts[i] == (t or "").encode() for i, t in TEXTS if i != 6)
