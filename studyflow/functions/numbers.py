@@ -10,11 +10,12 @@ from studyflow.functions.text import WS_CLASS, clean_text
 INT_MAX = 2147483647
 
 # Decimal floating-point text: sign, digits (single underscores between
-# digits allowed), optional fraction, optional exponent.
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# digits allowed), optional fraction, optional exponent.  The repeats are
+# possessive, so a number of any length is matched in a loop.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _FLOAT = (
-    r"^[+-]?(?:" + _DIGITS + r"(?:\.(?:" + _DIGITS + r")?)?|\." + _DIGITS + r")"
-    r"(?:[eE][+-]?" + _DIGITS + r")?$"
+    r"^[+-]?(?:" + _DIGITS + r"(?:\.(?:" + _DIGITS + r")?+)?+|\." + _DIGITS + r")"
+    r"(?:[eE][+-]?" + _DIGITS + r")?+$"
 )
 
 # Age units and how many of each make one year.
@@ -45,19 +46,22 @@ def _python_float_style(shortest: Column) -> Column:
     return F.when((magnitude >= 1e-4) & (magnitude < 1e16), positional).otherwise(scientific)
 
 
-def json_number_text(col: Column) -> Column:
+def json_number_text(col: Column, value: Column) -> Column:
     """Rewrite a JSON number that Spark printed in Java style the way it is written.
 
+    ``col`` is the leaf read as a string and ``value`` the same leaf as a variant, which tells a number from a
+    text that looks like one; it is only worked out where the text does.
+
     Spark's JSON reader re-prints floating-point leaves with Java's
     ``Double.toString`` (``1.0E12``), which is neither the producers' form nor
     always the shortest one.  Producers write the shortest round-trip digits,
     positional from 1e-4 up to 1e16 (``1000000000000.0``) and ``1e+16`` style
-    outside.  Any other text passes through unchanged.  The rewrite binds its
+    outside.  Texts pass through unchanged.  The rewrite binds its
     intermediate values in lambdas, so each is computed once per value.
     """
     shortest = shortest_float_text(col.try_cast("double"))
     rewritten = F.get(F.transform(F.array(shortest), _python_float_style), 0)
-    return F.when(col.rlike(_JAVA_SCI), rewritten).otherwise(col)
+    return F.when(col.rlike(_JAVA_SCI), F.when(F.schema_of_variant(value) == "STRING", col).otherwise(rewritten)).otherwise(col)
 
 
 def enrollment_from_text(t: Column) -> tuple[Column, Column]:

@@ -6,6 +6,10 @@ range-partitioned on (group, order), so a large group is spread over many
 partitions; each slice is numbered locally, and slice offsets come from a
 small table of per-slice totals.  Callers pass a slim frame (keys and a
 weight) and join the result back on a unique key.
+
+Which slice a row falls into depends on a sample of the rows, so the sliced
+rows are written once: numbers and offsets always speak of the same slices,
+whatever Spark shares, repeats or recomputes after a lost executor.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studyflow.workspace import written_once
+
 
 def running_position(
     df: DataFrame,
@@ -25,15 +31,16 @@ def running_position(
 ) -> DataFrame:
     """Add ``index_col`` (1-based rank within group) and ``before_col`` (sum of weights before).
 
-    ``order_cols`` must order rows uniquely within a group.
+    ``order_cols`` must order rows uniquely within a group.  The other columns of ``df`` are kept.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
-    ranged = (
+    ranged = written_once(
         df.repartitionByRange(parts, *group_cols, *order_cols)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_w", w)
+        .withColumn("_w", w),
+        "slices",
     )
     local_win = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)
     local = ranged.withColumn("_li", F.row_number().over(local_win)).withColumn(

@@ -34,7 +34,7 @@ DATE_FIELDS = ("start_date", "primary_completion_date", "completion_date")
 ENROLLMENT_TYPES = ("ACTUAL", "ESTIMATED")
 
 # An age mention inside free text such as "18 Years to 65 Years (Adult)".
-FLAT_AGE_PATTERN = r"(?i)[0-9]+[" + WS_CLASS + r"]*(?:Year|Month|Week|Day)s?"
+FLAT_AGE_PATTERN = r"(?i)(?<![0-9])[0-9]++[" + WS_CLASS + r"]*+(?:Year|Month|Week|Day)s?"
 
 
 
@@ -203,16 +203,12 @@ def flat_locations(cell: Column) -> Column:
 # ------------------------------------------------------------ raw record
 
 
-RAW_COLUMNS = [
-    "r_id", "r_title", "r_official_title", "r_study_type", "r_status", "r_phase", "r_enrollment",
-    "r_enrollment_type", *[f"r_{f}" for f in DATE_FIELDS], "r_why_stopped", "r_has_results",
-    "r_conditions", "r_sponsors", "r_interventions", "r_locations", "r_outcomes", "r_elig_present",
-    "r_sex", "r_min_age", "r_max_age", "r_healthy", "r_age",
-]
+def api_raw_columns(record: Column, payload: Column) -> list[Column]:
+    """Raw record columns of nested API payloads, from the parsed record (``API_RECORD``) and its text."""
 
+    def leaf(path: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(payload), f"$.protocolSection.{path}", "variant")
 
-def api_raw_columns(record: Column) -> list[Column]:
-    """Raw record columns of nested API payloads, from the parsed record (``API_RECORD``)."""
     ps = record["protocolSection"]
     has_results = record["hasResults"]
     ident, status, design = ps["identificationModule"], ps["statusModule"], ps["designModule"]
@@ -229,12 +225,12 @@ def api_raw_columns(record: Column) -> list[Column]:
     }
     return [
         ident["nctId"].alias("r_id"),
-        json_number_text(ident["briefTitle"]).alias("r_title"),
+        json_number_text(ident["briefTitle"], leaf("identificationModule.briefTitle")).alias("r_title"),
         ident["officialTitle"].alias("r_official_title"),
         design["studyType"].alias("r_study_type"),
         status["overallStatus"].alias("r_status"),
         standardize_phase(design["phases"], True).alias("r_phase"),
-        json_number_text(design["enrollmentInfo"]["count"]).alias("r_enrollment"),
+        json_number_text(design["enrollmentInfo"]["count"], leaf("designModule.enrollmentInfo.count")).alias("r_enrollment"),
         design["enrollmentInfo"]["type"].alias("r_enrollment_type"),
         *[dates[f].alias(f"r_{f}") for f in DATE_FIELDS],
         status["whyStopped"].alias("r_why_stopped"),
@@ -306,7 +302,7 @@ def raw_records(df: DataFrame, payload: str = "payload", parse: bool = False) ->
     api = (
         df.where(F.col("format") == "api")
         .select(*base, F.from_json(F.col(payload), API_RECORD).alias("_rec"))
-        .select(*base, *api_raw_columns(F.col("_rec")))
+        .select(*base, *api_raw_columns(F.col("_rec"), F.col(payload)))
     )
     flat = (
         df.where(F.col("format") != "api")

@@ -42,6 +42,7 @@ from studyflow.operators.transform import (
     flat_locations as flat_location_entries,
     flat_sponsor_entries,
     raw_records,
+    route_format as route_of,
     transform_staged,
 )
 from studyflow.operators.warehouse import CHILD_TABLES, Warehouse, constraint_audit as audit_rules
@@ -239,7 +240,8 @@ def durations(spark: SparkSession, input_dir: str) -> DataFrame:
 def has_results(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether the study of each API element has posted results, however the flag is written."""
     record = F.from_json("study", "hasResults variant")
-    return _all_elements(spark, input_dir).select("page_file", "pos", record["hasResults"].alias("flag")).select(
+    is_study = route_of("study") == "api"
+    return _all_elements(spark, input_dir).select("page_file", "pos", F.when(is_study, record["hasResults"]).alias("flag")).select(
         "page_file", "pos", json_truth(F.col("flag")).alias("has_results"))
 
 

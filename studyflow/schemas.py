@@ -71,21 +71,3 @@ FLAT_ALIASES: dict[str, tuple[str, ...]] = {
 FLAT_RECORD = T.StructType(
     [T.StructField(name, S) for name in dict.fromkeys(a for v in FLAT_ALIASES.values() for a in v)]
 )
-
-SPONSOR = _struct(name=S, agency_class=S, role=S)
-INTERVENTION = _struct(intervention_type=S, name=S, description=S)
-LOCATION = _struct(facility=S, city=S, state=S, country=S)
-OUTCOME = _struct(outcome_type=S, measure=S, time_frame=S)
-ELIGIBILITY = _struct(
-    sex=S,
-    min_age_years=T.DecimalType(5, 2),
-    max_age_years=T.DecimalType(5, 2),
-    healthy_volunteers=T.BooleanType(),
-)
-ISSUE = _struct(field_name=S, issue_type=S, raw_value=S, action=S, nct_id=S)
-
-STUDY_SCALARS = [
-    "nct_id", "brief_title", "official_title", "study_type", "overall_status", "phase",
-    "enrollment", "enrollment_type", "start_date", "primary_completion_date", "completion_date",
-    "why_stopped", "has_results",
-]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # in any case and layout.
 BATCH_QUERY_PATTERN = (
     r"(?is)^\s*select\s+\*\s+from\s+partner_trials\s+where\s+extract_batch\s*=\s*([0-9]+)"
-    r"(?:\s+order\s+by\s+record_id(?:\s+asc)?)?\s*;?\s*$"
+    r"(?:\s+order\s+by\s+record_id(?:\s+asc)?)?\s*+;?+\s*+$"
 )
 
 

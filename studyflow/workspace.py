@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a fresh folder under the shared root and read it back."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Folder layout of one pipeline instance."""
@@ -100,23 +108,6 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same call."""
     jvm = spark.sparkContext._jvm

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 from decimal import Decimal
 
 import pytest
@@ -24,6 +25,8 @@ from studyflow.functions import (
     title_case,
     validate_id,
 )
+from studyflow.operators.transform import FLAT_AGE_PATTERN
+from studyflow.sources.partner_db import requested_batch
 
 
 def run(spark, values, *cols):
@@ -82,70 +85,61 @@ def test_title_case_matches_python_title(spark, values):
     assert got == [v.title() for v in values]
 
 
-def _py_enrollment(raw):
-    t = raw.strip()
-    if not t:
-        return None, False
-    try:
-        value = int(float(t))
-    except (ValueError, OverflowError):
-        return None, True
-    if value < 0 or value > 2147483647:
-        return None, True
-    return value, False
+COUNT_SPELLINGS = [
+    lambda n: f"{n}", lambda n: f" {n}.0 ", lambda n: f"{n}.75", lambda n: f"+{n}", lambda n: f"{n}e0", lambda n: f"{n}00E-2",
+    lambda n: f"{n:_}", lambda n: f"{n}.", lambda n: "0" * 50 + f"{n}",
+]
 
 
-NUMBERISH = st.one_of(
-    st.integers(-10**12, 10**12).map(str),
-    st.floats(allow_nan=False, allow_infinity=False, width=64).map(repr),
-    st.text(alphabet=st.sampled_from(list("0123456789._-+eE ")), min_size=1, max_size=8),
-)
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**31 - 1), st.sampled_from(COUNT_SPELLINGS)), min_size=1, max_size=30))
+def test_counts_are_read_in_every_spelling(spark, values):
+    assert run(spark, [spell(n) for n, spell in values], *both(parse_enrollment)) == [(n, False) for n, _ in values]
+
+
+def test_other_text_is_no_count(spark):
+    values = ["-1", "2147483648", "1e99", "1__0", "_1", "1_", "1 0", "1,200", "e5", ".", "inf", "0x10", "five"]
+    assert run(spark, values, *both(parse_enrollment)) == [(None, True)] * len(values)
+
+
+DATE_SPELLINGS = [
+    (lambda d: f"{d:%Y-%m-%d}", {}), (lambda d: f"{d.year:04}-{d.month}-{d.day}", {}), (lambda d: f"{d:%B} {d.day}, {d.year:04}", {}),
+    (lambda d: f"  {d:%B}  {d.day}, {d.year:04}".upper(), {}), (lambda d: f"{d:%Y-%m}", {"day": 1}),
+    (lambda d: f"{d:%B} {d.year:04}".lower(), {"day": 1}), (lambda d: f"{d.year:04}", {"day": 1, "month": 1}),
+]
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(NUMBERISH, min_size=1, max_size=30))
-def test_parse_enrollment_matches_python_float(spark, values):
-    got = run(spark, values, pair(parse_enrollment, 0), pair(parse_enrollment, 1))
-    assert got == [_py_enrollment(v) for v in values]
-
-
-DATEISH = st.builds(
-    lambda parts, seps: "".join(p + s for p, s in zip(parts, seps)).strip(),
-    st.lists(st.one_of(st.sampled_from(["2020", "0000", "1999", "0001", "March", "FEBRUARY", "jan", "june"]),
-                       st.integers(0, 40).map(str), st.integers(0, 9).map(lambda i: f"0{i}")),
-             min_size=1, max_size=3),
-    st.lists(st.sampled_from(["-", " ", ", ", "  ", "/"]), min_size=3, max_size=3),
-)
+@given(st.lists(st.tuples(st.dates(dt.date(1000, 1, 1)), st.sampled_from(DATE_SPELLINGS)), min_size=1, max_size=30))
+def test_dates_are_read_in_every_spelling(spark, values):
+    assert run(spark, [spell(d) for d, (spell, _) in values], *both(parse_date)) == [(d.replace(**first), False) for d, (_, first) in values]
 
 
-def _py_date(raw):
-    t = raw.strip()
-    if not t:
-        return None, False
-    for fmt in ("%Y-%m-%d", "%B %d, %Y", "%Y-%m", "%B %Y", "%Y"):
-        try:
-            return dt.datetime.strptime(t, fmt).date(), False
-        except ValueError:
-            pass
-    return None, True
+def test_other_text_is_no_date(spark):
+    values = ["2031-13-01", "2031-00-10", "Jan 5, 2031", "5 January 2031", "January 32, 2031", "2031/01/05", "0000", "20310105", "soon"]
+    assert run(spark, values, *both(parse_date)) == [(None, True)] * len(values)
 
 
-@settings(max_examples=20, deadline=None)
-@given(st.lists(DATEISH, min_size=1, max_size=40))
-def test_parse_date_matches_strptime(spark, values):
-    got = run(spark, values, pair(parse_date, 0), pair(parse_date, 1))
-    assert got == [_py_date(v) for v in values]
+def test_a_value_of_any_length_is_cleaned_in_seconds(spark):
+    # Made up to be as hard as possible to match.
+    values = ["7" * 10**6, "7_" * 10**6, "1." + "7" * 10**6, "7" * 10**6 + "x", " " * 10**6 + "x" + " " * 10**6, "9-" * 10**6, "A b," * 10**5]
+    started = time.monotonic()
+    cleaners = [clean_text, standardize_enum, title_case, standardize_phase, partial_date, validate_id, parse_age, parse_date, parse_enrollment]
+    single = [c if c in cleaners[:5] else pair(c, 0) for c in cleaners]
+    got = run(spark, values, *single, lambda c: F.size(F.regexp_extract_all(c, F.lit(FLAT_AGE_PATTERN), 0)), requested_batch)
+    assert [row[-3] for row in got] == [None, None, 1, None, None, None, None]
+    assert time.monotonic() - started < 60
 
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64)
                 .filter(lambda x: x != int(x) or abs(x) >= 1e7 or abs(x) < 1e-3), min_size=1, max_size=20))
 def test_json_number_text_matches_json_spelling(spark, values):
-    docs = [json.dumps({"n": v}) for v in values]
+    docs = [json.dumps({"n": v}) for v in values] + ['{"n": "2.5E12"}']  # a text stays as it is
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, doc string")
     leaf = F.from_json("doc", "n string")["n"]
-    got = [r[0] for r in df.orderBy("i").select(json_number_text(leaf)).collect()]
-    assert got == [json.dumps(v) for v in values]
+    got = [r[0] for r in df.orderBy("i").select(json_number_text(leaf, F.variant_get(F.parse_json("doc"), "$.n", "variant"))).collect()]
+    assert got == [json.dumps(v) for v in values] + ["2.5E12"]
 
 
 def test_json_values_are_true_if_they_say_anything(spark):
