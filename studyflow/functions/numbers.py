@@ -46,6 +46,11 @@ def _python_float_style(shortest: Column) -> Column:
     return F.when((magnitude >= 1e-4) & (magnitude < 1e16), positional).otherwise(scientific)
 
 
+def float_text(value: Column) -> Column:
+    """A double in the shortest spelling that reads back as the same one: ``150.0``, ``1e+16``."""
+    return F.get(F.transform(F.array(shortest_float_text(value)), _python_float_style), 0)
+
+
 def json_number_text(col: Column, value: Column) -> Column:
     """Rewrite a JSON number that Spark printed in Java style the way it is written.
 
@@ -59,8 +64,7 @@ def json_number_text(col: Column, value: Column) -> Column:
     outside.  Texts pass through unchanged.  The rewrite binds its
     intermediate values in lambdas, so each is computed once per value.
     """
-    shortest = shortest_float_text(col.try_cast("double"))
-    rewritten = F.get(F.transform(F.array(shortest), _python_float_style), 0)
+    rewritten = float_text(col.try_cast("double"))
     return F.when(col.rlike(_JAVA_SCI), F.when(F.schema_of_variant(value) == "STRING", col).otherwise(rewritten)).otherwise(col)
 
 

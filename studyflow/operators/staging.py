@@ -348,6 +348,59 @@ def committed_batches(spark: SparkSession, ws: Workspace) -> list[str]:
 # ---------------------------------------------------------------- ingest
 
 
+def start_runs(runs: DataFrame, ws: Workspace, batch_id: str) -> None:
+    """Put runs on record before anything is read for them: run_id, requested_at, source_name, source_type."""
+    append_ledger(runs.select(
+        "run_id", F.lit("started").alias("event"), F.lit(batch_id).alias("batch_id"),
+        F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("event_time"), "requested_at", "source_name",
+        "source_type", F.lit("running").alias("status"), F.lit(None).alias("records_extracted"),
+        F.lit(None).alias("records_loaded"), F.lit(None).alias("records_rejected"),
+        F.lit(None).alias("error_message"),
+    ), ws)
+
+
+def finish_runs(rows: DataFrame, outcomes: DataFrame, ws: Workspace, batch_id: str) -> int:
+    """Stage the rows of successful runs, then close all runs in the ledger, which makes the rows visible.
+
+    ``rows`` has the staged columns but for the batch.  ``outcomes`` has run_id, requested_at, source_name,
+    source_type, status and error_message; it is read twice.  Returns the number of staged rows.
+    """
+    good = outcomes.where(F.col("status") == "success").select("run_id")
+    staged = rows.join(good, "run_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
+    # Rebalancing on run_id keeps a run's rows together (Parquet statistics
+    # then prune single-run reads) while adaptive execution splits a very
+    # large run over several tasks and files, with no sampling pass that
+    # would compute the whole plan twice.
+    (
+        staged.hint("rebalance", "run_id")
+        .sortWithinPartitions("run_id", "seq")
+        .write.mode("append")
+        .partitionBy("batch_id")
+        .parquet(ws.staging)
+    )
+    counts = (
+        rows.sparkSession.read.schema(STAGING_SCHEMA).parquet(ws.staging)
+        .where(F.col("batch_id") == batch_id)
+        .groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    finished = outcomes.join(counts, "run_id", "left").select(
+        "run_id", F.lit("finished").alias("event"), F.lit(batch_id).alias("batch_id"),
+        F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("event_time"), "requested_at", "source_name",
+        "source_type", "status",
+        F.when(F.col("status") == "success", F.coalesce("_n", F.lit(0))).otherwise(0).alias("records_extracted"),
+        F.when(F.col("status") == "success", F.coalesce("_n", F.lit(0))).otherwise(0).alias("records_loaded"),
+        F.lit(0).alias("records_rejected"),
+        "error_message",
+    )
+    append_ledger(finished, ws)
+    return int(counts.agg(F.sum("_n")).first()[0] or 0)
+
+
+def finished_runs(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Ids and request times of the runs that are done, successful or not."""
+    return ledger_events(spark, ws).where(F.col("event") == "finished").select("run_id", "requested_at").distinct()
+
+
 def _store_refused(requests: DataFrame, inputs: LandedInputs, ws: Workspace, batch_id: str) -> None:
     """Keep what staging cannot hold: export lines whose cells do not fit their header, and unreadable pages."""
     files = requests.select(F.col("path").alias("file_name")).distinct()
@@ -376,67 +429,29 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
         df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
         return spark.read.parquet(f"{scratch}/{name}")
 
-    done = ledger_events(spark, ws).where(F.col("event") == "finished").select(
-        F.col("run_id").alias("request_id")).distinct()
+    done = finished_runs(spark, ws).select(F.col("run_id").alias("request_id"))
     pending = requests.join(done, "request_id", "left_anti")
     if pending.isEmpty():
         return {"batch_id": None, "runs": 0, "staged": 0}
     pending = materialize(pending, "pending")
     n_pending = pending.count()
 
-    # The run is on record before anything is read for it.
     source = F.col("source_type")
-    started = pending.select(
+    start_runs(pending.select(
         F.col("request_id").alias("run_id"), "requested_at",
         F.when(source == "csv", F.concat(F.lit("csv:"), "path"))
         .when(source == "api", F.concat(F.lit("api:fetch-"), F.col("fetch_id").cast("string")))
         .otherwise("sql:external").alias("source_name"),
         F.when(source == "api", "json_api").otherwise(source).alias("source_type"),
-    ).select(
-        "run_id", F.lit("started").alias("event"), F.lit(batch_id).alias("batch_id"),
-        F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("event_time"), "requested_at", "source_name",
-        "source_type", F.lit("running").alias("status"), F.lit(None).alias("records_extracted"),
-        F.lit(None).alias("records_loaded"), F.lit(None).alias("records_rejected"),
-        F.lit(None).alias("error_message"),
-    )
-    append_ledger(started, ws)
+    ), ws, batch_id)
 
     rows, outcomes = plan_runs(pending, inputs, materialize)
     outcomes = materialize(outcomes, "outcomes")
     _store_refused(pending, inputs, ws, batch_id)
 
-    good = outcomes.where(F.col("status") == "success").select("run_id")
-    staged = rows.join(good, "run_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
-    # Rebalancing on run_id keeps a run's rows together (Parquet statistics
-    # then prune single-run reads) while adaptive execution splits a very
-    # large run over several tasks and files, with no sampling pass that
-    # would compute the whole plan twice.
-    (
-        staged.hint("rebalance", "run_id")
-        .sortWithinPartitions("run_id", "seq")
-        .write.mode("append")
-        .partitionBy("batch_id")
-        .parquet(ws.staging)
-    )
-
-    counts = (
-        spark.read.schema(STAGING_SCHEMA).parquet(ws.staging)
-        .where(F.col("batch_id") == batch_id)
-        .groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    finished = outcomes.join(counts, "run_id", "left").select(
-        "run_id", F.lit("finished").alias("event"), F.lit(batch_id).alias("batch_id"),
-        F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("event_time"), "requested_at", "source_name",
-        "source_type", "status",
-        F.when(F.col("status") == "success", F.coalesce("_n", F.lit(0))).otherwise(0).alias("records_extracted"),
-        F.when(F.col("status") == "success", F.coalesce("_n", F.lit(0))).otherwise(0).alias("records_loaded"),
-        F.lit(0).alias("records_rejected"),
-        "error_message",
-    )
-    append_ledger(finished, ws)
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    total = finish_runs(rows, outcomes, ws, batch_id)
     remove_own_folder(spark, scratch)
-    return {"batch_id": batch_id, "runs": n_pending, "staged": int(total)}
+    return {"batch_id": batch_id, "runs": n_pending, "staged": total}
 
 
 def read_staging(spark: SparkSession, ws: Workspace, run_id: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from studyflow.functions import (
     title_case,
     validate_id,
 )
-from studyflow.operators import adverse_events, dead_letters as refused
+from studyflow.operators import adverse_events, dead_letters as refused, partner_pull
 from studyflow.operators.history import field_changes
 from studyflow.operators.staging import committed_batch_ids, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
@@ -401,6 +401,23 @@ def stream_ingest_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_staging(spark, ws).select("run_id", "seq", "source", "nct_id", "payload")
 
 
+def ingest_partner_queries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows staged for the queries that users wrote on the partner database, each query being one run."""
+    ws = Workspace.for_inputs(spark, input_dir, "partner-queries")
+    partner_pull.ingest_queries(spark, read_table(spark, input_dir, "partner_queries"), _partner(spark, input_dir), ws)
+    return read_staging(spark, ws).select("run_id", "source", "nct_id", "payload")
+
+
+def incremental_partner_sync(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Partner records staged by the first sync after their last change."""
+    ws = Workspace.for_inputs(spark, input_dir, "partner-sync")
+    requests = read_table(spark, input_dir, "ingest_requests").where(F.col("source_type") == "sql")
+    syncs = requests.select(F.col("request_id").alias("run_id"), "requested_at")
+    partner_pull.sync_partner(spark, syncs, _partner(spark, input_dir), ws)
+    record_id = F.get_json_object("payload", "$.record_id").cast("bigint")
+    return read_staging(spark, ws).select("run_id", record_id.alias("record_id"), "nct_id", "payload")
+
+
 def run_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
     """One audit row per ingest run after ingesting all requests."""
     ws = staged_workspace(spark, input_dir)

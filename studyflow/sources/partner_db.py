@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyflow.functions.numbers import float_text
+
 # SELECT * FROM partner_trials WHERE extract_batch = N [ORDER BY record_id] [;]
 # in any case and layout.
 BATCH_QUERY_PATTERN = (
@@ -51,21 +53,29 @@ def read_partner_jdbc(
     return reader.load()
 
 
+def _value_text(col: Column, kind: str) -> Column:
+    if kind in ("timestamp", "timestamp_ntz"):
+        base = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        micros = F.date_format(col, "SSSSSS")
+        return F.when(micros != "000000", F.concat(base, F.lit("."), micros)).otherwise(base)
+    if kind in ("float", "double"):
+        return F.when(F.isnan(col) | (F.abs(col) == float("inf")), col.cast("string")).otherwise(float_text(col.cast("double")))
+    return col.cast("string")
+
+
 def sql_payload(partner: DataFrame) -> Column:
-    """JSON object of every partner column, each non-null value as text, nulls kept.
+    """JSON object of every column, each non-null value as text, nulls kept.
 
     Integers print in decimal, dates as yyyy-mm-dd and timestamps as
     yyyy-mm-dd hh:mm:ss with .ffffff only when microseconds are not zero.
     """
-    fields = []
-    for field in partner.schema.fields:
-        col = F.col(field.name)
-        kind = field.dataType.typeName()
-        if kind in ("timestamp", "timestamp_ntz"):
-            base = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-            micros = F.date_format(col, "SSSSSS")
-            text = F.when(micros != "000000", F.concat(base, F.lit("."), micros)).otherwise(base)
-        else:
-            text = col.cast("string")
-        fields.append(text.alias(field.name.lower()))
+    fields = [_value_text(F.col(f.name), f.dataType.typeName()).alias(f.name.lower()) for f in partner.schema.fields]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def result_payloads(result: DataFrame) -> DataFrame:
+    """The rows of a query as ``payload``, whatever its columns are called; of equal names the last one counts."""
+    names = {field.name.lower(): i for i, field in enumerate(result.schema.fields)}
+    plain = result.toDF(*(f"c{i}" for i in range(len(result.columns))))
+    fields = [_value_text(F.col(f"c{i}"), plain.schema[i].dataType.typeName()).alias(name) for name, i in names.items()]
+    return plain.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"))
