@@ -327,11 +327,6 @@ def run_ledger(spark: SparkSession, ws: Workspace) -> DataFrame:
     )
 
 
-# Up to this many committed batches are applied as a partition filter; beyond
-# it (a long-running stream makes one batch per micro-batch) a semi join.
-BATCH_LIST_LIMIT = 1000
-
-
 def committed_batch_ids(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Ids of ingest batches whose runs finished: one row per ingest call."""
     ev = ledger_events(spark, ws)
@@ -339,12 +334,6 @@ def committed_batch_ids(spark: SparkSession, ws: Workspace) -> DataFrame:
         "batch_id").distinct()
 
 
-def committed_batches(spark: SparkSession, ws: Workspace) -> list[str]:
-    """Committed batch ids as a list, when there are at most BATCH_LIST_LIMIT of them."""
-    rows = committed_batch_ids(spark, ws).limit(BATCH_LIST_LIMIT + 1).collect()
-    return sorted(r.batch_id for r in rows)
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -454,16 +443,16 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     return {"batch_id": batch_id, "runs": n_pending, "staged": total}
 
 
-def read_staging(spark: SparkSession, ws: Workspace, run_id: int | None = None) -> DataFrame:
-    """Committed staged rows (run_id, seq, source, nct_id, payload, requested_at, format)."""
-    batches = committed_batches(spark, ws)
+def read_staging(spark: SparkSession, ws: Workspace, run_id: int | None = None, batches: list[str] | None = None) -> DataFrame:
+    """Committed staged rows (run_id, seq, source, nct_id, payload, requested_at, format).
+
+    Each ingest call wrote one folder; only those committed, or the given ones, are read.
+    """
+    if batches is None:
+        batches = sorted(r.batch_id for r in committed_batch_ids(spark, ws).collect())
     if not batches:
         return _empty(spark, STAGING_SCHEMA).select(*STAGED_COLUMNS)
-    df = spark.read.schema(STAGING_SCHEMA).parquet(ws.staging)
-    if len(batches) <= BATCH_LIST_LIMIT:
-        df = df.where(F.col("batch_id").isin(batches))
-    else:
-        df = df.join(committed_batch_ids(spark, ws), "batch_id", "left_semi")
+    df = spark.read.schema(STAGING_SCHEMA).parquet(ws.staging).where(F.col("batch_id").isin(batches))
     if run_id is not None:
         df = df.where(F.col("run_id") == F.lit(run_id))
     return df.select(*STAGED_COLUMNS)

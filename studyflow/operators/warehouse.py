@@ -1,8 +1,9 @@
-"""Normalized warehouse: versioned Parquet snapshots with upsert semantics.
+"""Normalized warehouse: Parquet tables in parts, with upsert semantics.
 
-A load turns a batch of transformed staged rows into a complete new snapshot
-of the eleven warehouse tables, built from the previous snapshot and the
-batch with set operations:
+Every table is split into parts by a hash of its key: ``nct_id`` for studies and all that belongs to them, the
+name for dimensions.  A load rewrites only the parts that its rows fall into; a snapshot is a list that says, for
+each table and part, which load wrote it last.  So loading one run costs what the run and its parts hold, not
+what the warehouse holds.
 
 * studies: the batch's last accepted version of each study replaces the
   stored row whole (nulls included); other stored rows stay.
@@ -12,15 +13,15 @@ batch with set operations:
 * child and link tables: a reloaded study's rows are replaced by those of its
   new version, even when the new version has none.
 
-The snapshot is audited (:func:`constraint_audit`) and becomes visible only
-when its marker file is written, so an interrupted load leaves the previous
-snapshot in place and re-running it is safe.  Issues go to an append-only
-log, one folder per load, counted only for published loads.
+What a load wrote is audited (:func:`constraint_audit`) and becomes visible only when the new list is published
+as one small file, so an interrupted load leaves the previous snapshot in place and re-running it is safe.
+Issues and the runs of a load go to append-only logs, one folder per load, counted only for published loads.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,17 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.functions.codes import NCT_ID_PATTERN
-from studyflow.workspace import list_names, path_exists, remove_own_folder, write_marker
+from studyflow.workspace import list_names, path_exists, read_marker, remove_own_folder, write_marker
 
 SOURCE_LABEL = "pipeline"
 
 # Warehouse tables written at the same time by one load.
 PARALLEL_WRITES = 4
 
-# Up to this many published loads filter the issue log by partition value;
-# beyond it a semi join.
-LOAD_LIST_LIMIT = 1000
-
 TABLE_SCHEMAS: dict[str, str] = {
     "studies": (
         "nct_id string, brief_title string, official_title string, study_type string, "
@@ -82,6 +79,14 @@ ISSUE_LOG_SCHEMA = (
     "raw_value string, action string, detected_at timestamp, load_id string"
 )
 
+# Runs that loads applied as calls of their own, with what the ledger is to say about them.
+RUN_LOG_SCHEMA = "run_id bigint, requested_at timestamp_ntz, records_rejected int, load_id string"
+
+DIMENSIONS = {"conditions": "condition_id", "sponsors": "sponsor_id", "countries": "country_id"}
+
+# Parts of each table of a new warehouse.  A part should hold some 100 MB of the largest table.
+PARTS = 16
+
 # Order of arrival of staged rows: run order, then position within the run.
 ARRIVAL = ["requested_at", "run_id", "seq"]
 
@@ -91,47 +96,82 @@ def dim_id(name: Column) -> Column:
     return F.when(name.isNotNull(), F.xxhash64(name))
 
 
+def part_of(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of the warehouse: for each table, the load that wrote each of its parts."""
+
+    root: str
+    parts: int
+    tables: dict[str, dict[int, str]]
+
+    def table(self, spark: SparkSession, name: str, parts: set[int] | None = None) -> DataFrame:
+        """A whole table, or some of its parts."""
+        held = self.tables.get(name, {})
+        paths = [f"{self.root}/tables/{name}/{load}/part={part}" for part, load in held.items() if parts is None or part in parts]
+        if not paths:
+            return spark.createDataFrame([], TABLE_SCHEMAS[name])
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+    def text(self) -> str:
+        return json.dumps({"parts": self.parts, "tables": self.tables})
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse folder: ``versions/<id>/<table>``, ``_published`` markers, ``issues``."""
+    """A warehouse folder: ``tables/<name>/<load>/part=<n>``, ``_published`` snapshots, ``issues`` and ``runs``."""
 
     root: str
+    parts: int = PARTS
 
     def _published(self, spark: SparkSession) -> list[str]:
         return sorted(n for n in list_names(spark, f"{self.root}/_published") if not n.startswith("."))
 
-    def current_version(self, spark: SparkSession) -> str | None:
-        names = self._published(spark)
-        return names[-1].split("-", 1)[1] if names else None
-
     def published_loads(self, spark: SparkSession) -> list[str]:
         return [n.split("-", 1)[1] for n in self._published(spark)]
 
-    def table(self, spark: SparkSession, name: str, version: str | None = None) -> DataFrame:
-        """A table of the given (default: latest published) snapshot; empty before any load."""
-        version = version or self.current_version(spark)
-        if version is None:
-            return spark.createDataFrame([], TABLE_SCHEMAS[name])
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.root}/versions/{version}/{name}")
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        """The latest published state; without tables before any load."""
+        names = self._published(spark)
+        if not names:
+            return Snapshot(self.root, self.parts, {})
+        held = json.loads(read_marker(spark, f"{self.root}/_published/{names[-1]}"))
+        tables = {name: {int(part): load for part, load in parts.items()} for name, parts in held["tables"].items()}
+        return Snapshot(self.root, held["parts"], tables)
 
-    def tables(self, spark: SparkSession, version: str | None = None) -> dict[str, DataFrame]:
-        return {name: self.table(spark, name, version) for name in TABLE_SCHEMAS}
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.snapshot(spark).table(spark, name)
 
-    def issue_log(self, spark: SparkSession) -> DataFrame:
-        """All issues of published loads, in the order loads were published."""
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        snapshot = self.snapshot(spark)
+        return {name: snapshot.table(spark, name) for name in TABLE_SCHEMAS}
+
+    def _log(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         loads = self.published_loads(spark)
-        path = f"{self.root}/issues"
+        path = f"{self.root}/{name}"
         if not loads or not path_exists(spark, path):
-            return spark.createDataFrame([], ISSUE_LOG_SCHEMA)
-        log = spark.read.schema(ISSUE_LOG_SCHEMA).parquet(path)
-        if len(loads) <= LOAD_LIST_LIMIT:
-            return log.where(F.col("load_id").isin(loads))
-        published = spark.createDataFrame([(x,) for x in loads], "load_id string")
-        return log.join(published, "load_id", "left_semi")
-
-    def publish(self, spark: SparkSession, version: str) -> None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).where(F.col("load_id").isin(loads))
+
+    def issue_log(self, spark: SparkSession) -> DataFrame:
+        """All issues of published loads."""
+        return self._log(spark, "issues", ISSUE_LOG_SCHEMA)
+
+    def run_log(self, spark: SparkSession) -> DataFrame:
+        """The runs that published loads applied as calls of their own."""
+        return self._log(spark, "runs", RUN_LOG_SCHEMA)
+
+    def current_version(self, spark: SparkSession) -> str | None:
+        loads = self.published_loads(spark)
+        return loads[-1] if loads else None
+
+    def publish(self, spark: SparkSession, version: str, snapshot: Snapshot | None = None) -> None:
+        """Make a load visible; one whose tables are not in parts needs no snapshot."""
         seq = len(self._published(spark)) + 1
-        write_marker(spark, f"{self.root}/_published/{seq:012d}-{version}", version)
+        write_marker(spark, f"{self.root}/_published/{seq:012d}-{version}", (snapshot or Snapshot(self.root, self.parts, {})).text())
 
 
 # ------------------------------------------------------------ winners
@@ -366,57 +406,102 @@ class AuditFailed(RuntimeError):
 # ------------------------------------------------------------ load
 
 
+def changed_names(snapshot: Snapshot, accepted: DataFrame, per_run: bool) -> DataFrame:
+    """Names that a load adds to a dimension, and sponsors whose missing class it fills.
+
+    Columns: ``dimension``, ``name``, ``agency_class`` and ``part``.
+    """
+    spark = accepted.sparkSession
+
+    def rows(dimension: str, names: DataFrame) -> DataFrame:
+        agency_class = "agency_class" if dimension == "sponsors" else F.lit(None).cast("string").alias("agency_class")
+        return names.select(F.lit(dimension).alias("dimension"), "name", agency_class)
+
+    offers = {"conditions": condition_names(accepted), "sponsors": sponsor_classes(accepted, per_run), "countries": country_names(accepted)}
+    offered = held = None
+    for dimension, names in offers.items():
+        new, old = rows(dimension, names), rows(dimension, snapshot.table(spark, dimension))
+        offered = new if offered is None else offered.unionByName(new)
+        held = old if held is None else held.unionByName(old)
+    held = held.withColumnRenamed("agency_class", "held_class").withColumn("known", F.lit(True))
+    filled = F.col("held_class").isNull() & F.col("agency_class").isNotNull()
+    changed = offered.join(held, ["dimension", "name"], "left").where(F.col("known").isNull() | filled)
+    return changed.select("dimension", "name", "agency_class", part_of("name", snapshot.parts).alias("part"))
+
+
 def load(
     spark: SparkSession,
     transformed: DataFrame,
     warehouse: Warehouse,
     per_run: bool = False,
     call_run: int | None = None,
-    after_publish=None,
+    runs: DataFrame | None = None,
 ) -> dict:
-    """Upsert one batch of transformed staged rows into a new published snapshot.
+    """Upsert one batch of transformed staged rows and publish the new snapshot.
 
     ``transformed`` has run_id, seq, requested_at, accepted, nct_id, study,
     issues.  With ``per_run`` the batch is applied as one call per run in run
     order (issues carry their run's id, sponsor classes fill run by run);
-    otherwise as a single call whose issues carry ``call_run``.
-    ``after_publish`` is called with the materialized batch once the snapshot
-    is published.  Returns ``version`` and the ``loaded`` (accepted rows),
+    otherwise as a single call whose issues carry ``call_run``.  ``runs``
+    (run_id, requested_at) lists the runs that the batch stands for, those without
+    rows included; they are logged with their number of rejected rows.
+    Returns ``version`` and the ``loaded`` (accepted rows),
     ``rejected`` and ``issues`` counts.
     """
     version = uuid.uuid4().hex
     scratch = f"{warehouse.root}/scratch/{version}"
-    transformed.write.mode("errorifexists").parquet(f"{scratch}/transformed")
-    t = spark.read.parquet(f"{scratch}/transformed")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+
+    t = written(transformed, "transformed")
     now = F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
+    snapshot = warehouse.snapshot(spark)
 
     accepted = t.where("accepted").select("run_id", "seq", "requested_at", "nct_id", "study")
-    winners = study_versions(accepted, per_run, call_run)
-    winners.write.mode("errorifexists").parquet(f"{scratch}/winners")
-    winners = spark.read.parquet(f"{scratch}/winners")
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        names = pool.submit(written, changed_names(snapshot, accepted, per_run), "names")
+        winners = written(study_versions(accepted, per_run, call_run), "winners")
+        names = names.result()
+
+    # The parts that this load rewrites: a few numbers for each table.
+    touched = {name: set() for name in DIMENSIONS}
+    for r in names.select("dimension", "part").distinct().collect():
+        touched[r.dimension].add(r.part)
+    studies = {r.part for r in winners.select(part_of("nct_id", snapshot.parts).alias("part")).distinct().collect()}
+    touched |= {name: studies for name in TABLE_SCHEMAS if name not in DIMENSIONS}
+    prev = {name: snapshot.table(spark, name, parts) for name, parts in touched.items()}
 
-    prev = warehouse.tables(spark)
     counted = accepted.groupBy("nct_id", "run_id").agg(F.count("*").alias("versions"))
-    runs = prev["study_runs"].join(counted, ["nct_id", "run_id"], "left_anti").unionByName(counted)
-    versions = runs.groupBy("nct_id").agg(F.sum("versions").alias("versions"))
+    study_runs = prev["study_runs"].join(counted, ["nct_id", "run_id"], "left_anti").unionByName(counted)
+    versions = study_runs.groupBy("nct_id").agg(F.sum("versions").alias("versions"))
     new: dict[str, DataFrame] = {
         "studies": upsert_studies(prev["studies"], winners.drop("versions").join(versions, "nct_id"), now),
-        "study_runs": runs,
-        "conditions": grow_dimension(prev["conditions"], condition_names(accepted), "condition_id"),
-        "countries": grow_dimension(prev["countries"], country_names(accepted), "country_id"),
-        "sponsors": grow_sponsors(prev["sponsors"], sponsor_classes(accepted, per_run)),
+        "study_runs": study_runs,
+        "sponsors": grow_sponsors(prev["sponsors"], names.where("dimension = 'sponsors'")),
     }
+    for name in ("conditions", "countries"):
+        new[name] = grow_dimension(prev[name], names.where(F.col("dimension") == name), DIMENSIONS[name])
     reloaded = winners.select("nct_id")
     for name, rows in child_rows(winners).items():
         new[name] = replace_children(prev[name], rows, reloaded)
 
-    vdir = f"{warehouse.root}/versions/{version}"
-    # The eleven tables are independent jobs; submitting them together keeps
+    def write(name: str) -> dict[int, str]:
+        """Write the touched parts of a table; return the load that holds each of its parts now."""
+        kept = {part: load for part, load in snapshot.tables.get(name, {}).items() if part not in touched[name]}
+        if not touched[name]:
+            return kept
+        folder = f"{warehouse.root}/tables/{name}/{version}"
+        rows = new[name].withColumn("part", part_of("name" if name in DIMENSIONS else "nct_id", snapshot.parts))
+        rows.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(folder)
+        there = [n.removeprefix("part=") for n in list_names(spark, folder) if n.startswith("part=")]
+        return kept | {int(part): version for part in there}
+
+    # The tables are independent jobs; submitting them together keeps
     # executors busy while small dimension tables finish.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{vdir}/{name}") for name, df in new.items()]
-        for f in futures:
-            f.result()
+        after = Snapshot(warehouse.root, snapshot.parts, dict(zip(new, pool.map(write, new), strict=True)))
 
     issues = t.select(
         "run_id", "seq", F.posexplode("issues").alias("pos", "i")
@@ -429,26 +514,27 @@ def load(
     )
     issues.withColumn("load_id", F.lit(version)).write.mode("append").partitionBy("load_id").parquet(
         f"{warehouse.root}/issues")
-
-    audit = constraint_audit(spark, warehouse.tables(spark, version)).where(F.col("violations") > 0).collect()
+    if runs is not None:
+        rejected = t.groupBy("run_id").agg(F.count_if(~F.col("accepted")).cast("int").alias("records_rejected"))
+        logged = runs.join(rejected, "run_id", "left").select(
+            "run_id", "requested_at", F.coalesce("records_rejected", F.lit(0)).alias("records_rejected"), F.lit(version).alias("load_id"))
+        logged.write.mode("append").partitionBy("load_id").parquet(f"{warehouse.root}/runs")
+
+    # A study and its children share a part, so the parts just written are all that the load can have broken.
+    # Dimensions are checked whole: links may point anywhere, and ids must differ between parts.
+    checked = {name: after.table(spark, name, None if name in DIMENSIONS else studies) for name in TABLE_SCHEMAS}
+    audit = constraint_audit(spark, checked).where(F.col("violations") > 0).collect()
     if audit:
         raise AuditFailed("snapshot %s not published: %s" % (
             version, ", ".join(f"{r.rule}={r.violations}" for r in audit)))
-    warehouse.publish(spark, version)
+    warehouse.publish(spark, version, after)
 
     counts = t.agg(
         F.count_if("accepted").alias("loaded"),
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.coalesce(F.sum(F.size("issues")), F.lit(0)).alias("issues"),
     ).first()
-    if after_publish is not None:
-        after_publish(t)
     result = {"version": version, "loaded": int(counts.loaded), "rejected": int(counts.rejected),
               "issues": int(counts.issues)}
     remove_own_folder(spark, scratch)
     return result
-
-
-def rejected_per_run(transformed: DataFrame) -> DataFrame:
-    """Rejected staged rows per run."""
-    return transformed.groupBy("run_id").agg(F.count_if(~F.col("accepted")).cast("int").alias("records_rejected"))

@@ -89,9 +89,19 @@ def single_call_warehouse(spark: SparkSession, input_dir: str) -> tuple[Workspac
 
 
 def per_run_warehouse(spark: SparkSession, input_dir: str) -> tuple[Workspace, Warehouse]:
-    """Warehouse loaded run by run, in run order, with its own staging and ledger."""
+    """Warehouse loaded run by run, in run order, with its own staging and ledger.
+
+    New runs are added to what is loaded.  Should one have been requested before a loaded run, all are loaded anew
+    into another warehouse, as order decides which version of a study stays.
+    """
     ws = staged_workspace(spark, input_dir, "per-run")
-    return ws, _loaded_warehouse(spark, ws, "per-run", jobs.process_runs_in_order)
+    number = 0
+    while True:
+        wh = Warehouse(ws.warehouse(f"per-run-{number}"))
+        if jobs.runs_to_load(spark, ws, wh)[1]:
+            jobs.process_runs_in_order(spark, ws, wh)
+            return ws, wh
+        number += 1
 
 
 def _partner(spark: SparkSession, input_dir: str) -> DataFrame:
