@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from studyflow.functions.text import strip_text
 from studyflow.operators.transform import route_format
 from studyflow.operators.sequence import running_position
-from studyflow.sources.api_pages import parsed_pages, unreadable_pages
+from studyflow.sources.api_pages import parsed_pages
 from studyflow.sources.csv_exports import csv_ragged_lines, normalized_records
 from studyflow.sources.partner_db import requested_batch, sql_payload
 from studyflow.sources.tables import LandedInputs
@@ -191,6 +191,7 @@ def plan_api_runs(requests: DataFrame, pages: DataFrame, materialize=_checkpoint
         "fetch_id",
         "cap",
         "page_no",
+        "page_file",
         "readable",
         F.when(
             F.col("cond").isNull(), F.col("studies")
@@ -266,19 +267,27 @@ def plan_runs(requests: DataFrame, inputs: LandedInputs, materialize=_checkpoint
     """Staged rows and ledger outcomes of a set of requests.
 
     ``materialize(df, name)`` stores an intermediate that is read more than
-    once (parsed API pages); by default a reliable checkpoint.
+    once (parsed API pages); by default a reliable checkpoint.  Only tables that the requests ask for are read.
     """
-    parts = [
-        plan_csv_runs(requests, inputs.exports),
-        plan_api_runs(requests, inputs.pages, materialize),
-        plan_sql_runs(requests, inputs.partner),
-    ]
-    rows = parts[0][0].select(*STAGED_COLUMNS).unionByName(parts[1][0].select(*STAGED_COLUMNS)).unionByName(
-        parts[2][0].select(*STAGED_COLUMNS))
-    outcomes = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1])
+    plans = {
+        "csv": lambda: plan_csv_runs(requests, inputs.exports),
+        "api": lambda: plan_api_runs(requests, inputs.pages, materialize),
+        "sql": lambda: plan_sql_runs(requests, inputs.partner),
+    }
+    rows, outcomes = _empty(requests.sparkSession, STAGING_SCHEMA).select(*STAGED_COLUMNS), None
+    for kind in source_types(requests) or {"csv"}:
+        staged, ended = plans[kind]()
+        rows = rows.unionByName(staged.select(*STAGED_COLUMNS))
+        outcomes = ended if outcomes is None else outcomes.unionByName(ended)
     return rows, outcomes
 
 
+def source_types(requests: DataFrame) -> set[str]:
+    """The known kinds of source that the requests name."""
+    kinds = requests.select("source_type").where(F.col("source_type").isin(*LEDGER_SOURCE_TYPES)).distinct().collect()
+    return {r.source_type for r in kinds}
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -390,14 +399,18 @@ def finished_runs(spark: SparkSession, ws: Workspace) -> DataFrame:
     return ledger_events(spark, ws).where(F.col("event") == "finished").select("run_id", "requested_at").distinct()
 
 
-def _store_refused(requests: DataFrame, inputs: LandedInputs, ws: Workspace, batch_id: str) -> None:
-    """Keep what staging cannot hold: export lines whose cells do not fit their header, and unreadable pages."""
-    files = requests.select(F.col("path").alias("file_name")).distinct()
-    lines = csv_ragged_lines(inputs.exports.join(files, "file_name", "left_semi"))
-    lines.write.parquet(f"{ws.quarantine}/export_lines/batch_id={batch_id}")
-    pages = inputs.pages.join(requests.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    unreadable = unreadable_pages(pages).select("page_file").join(pages, "page_file")
-    unreadable.write.parquet(f"{ws.quarantine}/pages/batch_id={batch_id}")
+def _store_refused(requests: DataFrame, inputs: LandedInputs, ws: Workspace, batch_id: str, parsed: DataFrame | None) -> None:
+    """Keep what staging cannot hold: export lines whose cells do not fit their header, and unreadable pages.
+
+    ``parsed`` has the requested pages as the ingest read them, so none is parsed again.
+    """
+    if "csv" in source_types(requests):
+        files = requests.select(F.col("path").alias("file_name")).distinct()
+        lines = csv_ragged_lines(inputs.exports.join(files, "file_name", "left_semi"))
+        lines.write.parquet(f"{ws.quarantine}/export_lines/batch_id={batch_id}")
+    if parsed is not None:
+        unreadable = parsed.where(~F.col("readable")).select("page_file").distinct()
+        inputs.pages.join(unreadable, "page_file", "left_semi").write.parquet(f"{ws.quarantine}/pages/batch_id={batch_id}")
 
 
 def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: DataFrame | None = None) -> dict:
@@ -413,10 +426,13 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
     batch_id = uuid.uuid4().hex
     scratch = f"{ws.root}/scratch/{batch_id}"
 
+    tables: dict[str, DataFrame] = {}
+
     def materialize(df: DataFrame, name: str) -> DataFrame:
         # A written table, computed once; a checkpoint would compute it twice.
         df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
-        return spark.read.parquet(f"{scratch}/{name}")
+        tables[name] = spark.read.parquet(f"{scratch}/{name}")
+        return tables[name]
 
     done = finished_runs(spark, ws).select(F.col("run_id").alias("request_id"))
     pending = requests.join(done, "request_id", "left_anti")
@@ -436,7 +452,7 @@ def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: D
 
     rows, outcomes = plan_runs(pending, inputs, materialize)
     outcomes = materialize(outcomes, "outcomes")
-    _store_refused(pending, inputs, ws, batch_id)
+    _store_refused(pending, inputs, ws, batch_id, tables.get("api_pages"))
 
     total = finish_runs(rows, outcomes, ws, batch_id)
     remove_own_folder(spark, scratch)

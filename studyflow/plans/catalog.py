@@ -25,7 +25,7 @@ from studyflow.functions import (
 )
 from studyflow.operators import adverse_events, dead_letters as refused, partner_pull
 from studyflow.operators.history import field_changes
-from studyflow.operators.staging import committed_batch_ids, read_staging, run_ledger as ledger_rows, with_arrival
+from studyflow.operators.staging import committed_batch_ids, ingest, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
     DATE_FIELDS,
     FLAT_AGE_PATTERN,
@@ -379,12 +379,11 @@ def sql_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 # ------------------------------------------------------------ staging
 
 
-def _staged(spark: SparkSession, input_dir: str, prefix: str | None = None) -> DataFrame:
-    ws = staged_workspace(spark, input_dir)
-    df = read_staging(spark, ws)
-    if prefix is not None:
-        df = df.where(F.col("source").startswith(prefix))
-    return df.select("run_id", "seq", "source", "nct_id", "payload")
+STAGED = ["run_id", "seq", "source", "nct_id", "payload"]
+
+
+def _staged(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_staging(spark, staged_workspace(spark, input_dir)).select(*STAGED)
 
 
 def ingest_all_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -392,16 +391,27 @@ def ingest_all_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return _staged(spark, input_dir)
 
 
+def _ingested(spark: SparkSession, input_dir: str, source_type: str) -> DataFrame:
+    """Rows staged for the requests of one kind of source, which needs only the tables of that source."""
+    ws = Workspace.for_inputs(spark, input_dir, f"{source_type}-only")
+    inputs = LandedInputs.load(spark, input_dir)
+    ingest(spark, inputs, ws, inputs.requests.where(F.col("source_type") == source_type))
+    return read_staging(spark, ws).select(*STAGED)
+
+
 def ingest_csv(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _staged(spark, input_dir, "csv:")
+    """One staged record for each line of the requested export files."""
+    return _ingested(spark, input_dir, "csv")
 
 
 def ingest_api(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _staged(spark, input_dir, "api:")
+    """One staged record for each study that an API request takes from its landed pages."""
+    return _ingested(spark, input_dir, "api")
 
 
 def ingest_sql(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _staged(spark, input_dir, "sql:")
+    """One staged record for each partner row that a request selects."""
+    return _ingested(spark, input_dir, "sql")
 
 
 def stream_ingest_requests(spark: SparkSession, input_dir: str) -> DataFrame:

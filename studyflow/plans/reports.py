@@ -10,7 +10,7 @@ than cold ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
@@ -34,9 +34,8 @@ def _study_total(studies: DataFrame) -> DataFrame:
 def type_phase(studies: DataFrame) -> DataFrame:
     """Studies per study type and phase, with the share of all studies."""
     groups = studies.groupBy("study_type", "phase").agg(F.count(F.lit(1)).alias("trials"))
-    total = F.sum("trials").over(Window.partitionBy())
-    return groups.select(
-        "study_type", "phase", "trials", _pct(F.col("trials"), total).alias("pct")
+    return groups.crossJoin(F.broadcast(_study_total(studies))).select(
+        "study_type", "phase", "trials", _pct(F.col("trials"), F.col("_total")).alias("pct")
     ).orderBy(F.desc("trials"), F.asc_nulls_first("study_type"), F.asc_nulls_first("phase")).select(
         F.coalesce("study_type", F.lit(UNKNOWN)).alias("study_type"),
         F.coalesce("phase", F.lit(UNKNOWN)).alias("phase"),

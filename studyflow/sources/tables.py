@@ -6,9 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("ingest_requests", "registry_pages", "export_files", "partner_trials")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table, stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -16,18 +13,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedInputs:
-    """The four raw inputs of the registry workload."""
+    """The raw inputs of the registry workload; a table is looked for only when it is asked for."""
 
-    requests: DataFrame
-    pages: DataFrame
-    exports: DataFrame
-    partner: DataFrame
+    spark: SparkSession
+    base_dir: str
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "LandedInputs":
-        return cls(
-            requests=read_table(spark, base_dir, "ingest_requests"),
-            pages=read_table(spark, base_dir, "registry_pages"),
-            exports=read_table(spark, base_dir, "export_files"),
-            partner=read_table(spark, base_dir, "partner_trials"),
-        )
+        return cls(spark, base_dir)
+
+    @property
+    def requests(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "ingest_requests")
+
+    @property
+    def pages(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "registry_pages")
+
+    @property
+    def exports(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "export_files")
+
+    @property
+    def partner(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "partner_trials")
