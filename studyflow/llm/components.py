@@ -15,9 +15,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _star(neighbours: DataFrame, keep: Column) -> DataFrame:
     """Point the kept neighbours of every node at the smallest member of its neighbourhood."""
+    # Written first, as the join reads both sides more than once.
+    neighbours = stored(neighbours, "neighbours")
     lowest = neighbours.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("links"))
+    lowest = stored(lowest.select("a", F.least("a", "low").alias("low"), "links"), "lowest")
     return (
-        joined_to_groups(neighbours.where(keep), lowest.select("a", F.least("a", "low").alias("low"), "links"), "a", "links")
+        joined_to_groups(neighbours.where(keep), lowest, "a", "links")
         .select(F.col("b").alias("a"), F.col("low").alias("b"))
         .where("a <> b")
         .distinct()
