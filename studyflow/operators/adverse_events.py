@@ -87,3 +87,26 @@ def load_events(spark: SparkSession, pages: DataFrame, folder: str) -> None:
     unreadable.write.parquet(f"{folder}/quarantine/load={version}")
     Warehouse(folder).publish(spark, version)
     remove_own_folder(spark, scratch)
+
+
+def event_risk(events: DataFrame, interventions: DataFrame) -> DataFrame:
+    """How often each event strikes in studies with an intervention, against studies that report it without.
+
+    Only studies with both events and interventions count, and only events with known numbers of subjects.  Case makes
+    no difference in names and terms.  The studies without an intervention are all that report the event less those
+    that have it, so no study is paired with another.
+    """
+    given = interventions.select("nct_id", F.lower("name").alias("intervention")).where("intervention is not null").distinct()
+    known = events.where("subjects_affected is not null and subjects_at_risk > 0").join(
+        given.select("nct_id").distinct(), "nct_id", "left_semi")
+    event = ["event_term", "is_serious"]
+    per_study = known.withColumn("event_term", F.lower("event_term")).groupBy("nct_id", *event).agg(
+        F.sum("subjects_affected").alias("affected"), F.sum("subjects_at_risk").alias("at_risk"))
+    sums = [F.count("*").alias("studies"), F.sum("affected").alias("affected"), F.sum("at_risk").alias("at_risk")]
+    everywhere = per_study.groupBy(*event).agg(*sums[1:]).toDF(*event, "all_affected", "all_at_risk")
+    compared = per_study.join(given, "nct_id").groupBy("intervention", *event).agg(*sums).join(everywhere, event)
+    others_at_risk = F.col("all_at_risk") - F.col("at_risk")
+    risks = compared.select(
+        "intervention", *event, "studies", "affected", "at_risk", (F.col("affected") / F.col("at_risk")).alias("risk"),
+        F.when(others_at_risk > 0, (F.col("all_affected") - F.col("affected")) / others_at_risk).alias("other_risk"))
+    return risks.withColumn("risk_ratio", F.when(F.col("other_risk") > 0, F.col("risk") / F.col("other_risk")))

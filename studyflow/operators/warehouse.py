@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.functions.codes import NCT_ID_PATTERN
+from studyflow.operators import trend
+from studyflow.operators.sequence import running_position
 from studyflow.workspace import list_names, path_exists, read_marker, remove_own_folder, write_marker
 
 SOURCE_LABEL = "pipeline"
@@ -164,6 +166,17 @@ class Warehouse:
         """The runs that published loads applied as calls of their own."""
         return self._log(spark, "runs", RUN_LOG_SCHEMA)
 
+    def phase_figures(self, spark: SparkSession) -> DataFrame:
+        """Studies, durations and participants per phase, as each run of published loads left them."""
+        return self._log(spark, "figures", trend.FIGURE_SCHEMA)
+
+    def cells(self, spark: SparkSession) -> DataFrame:
+        """The latest load's counts of studies by phase and duration."""
+        path = f"{self.root}/cells/{self.current_version(spark)}"
+        if path_exists(spark, path):
+            return spark.read.schema(trend.CELL_SCHEMA).parquet(path)
+        return trend.study_cells(self.table(spark, "studies"))
+
     def current_version(self, spark: SparkSession) -> str | None:
         loads = self.published_loads(spark)
         return loads[-1] if loads else None
@@ -406,6 +419,33 @@ class AuditFailed(RuntimeError):
 # ------------------------------------------------------------ load
 
 
+def write_trend(warehouse: Warehouse, version: str, stored: DataFrame, accepted: DataFrame, runs: DataFrame | None) -> None:
+    """Store the counts by phase and duration that a load leaves and, if ``runs`` lists its runs, the figures after each.
+
+    ``stored`` holds the studies that the load replaces, as they were.
+    """
+    spark = accepted.sparkSession
+    path = f"{warehouse.root}/cells/{version}"
+    study = F.col("study")
+    measured = F.struct(study["phase"].alias("phase"), F.datediff(study["completion_date"], study["start_date"]).alias("duration_days"),
+                        study["enrollment"].alias("enrollment"))
+    if runs is None:
+        calls, numbered = 1, accepted.withColumn("call", F.lit(1))
+    else:
+        order = running_position(runs.select("run_id", "requested_at"), [], ["requested_at", "run_id"]).select(
+            "run_id", F.col("index").cast("int").alias("call"))
+        calls, numbered = order.count(), accepted.join(order, "run_id")
+    versions = numbered.groupBy("nct_id", "call").agg(F.max_by(measured, F.struct(*ARRIVAL)).alias("m")).select("nct_id", "call", "m.*")
+    running = trend.running_cells(warehouse.cells(spark), trend.cell_changes(stored, versions), calls)
+    running.write.parquet(f"{path}-steps")
+    running = spark.read.schema(running.schema).parquet(f"{path}-steps")
+    trend.cells_after(running, calls).coalesce(1).write.parquet(path)
+    if runs is not None:
+        figures = trend.phase_figures(running).join(order, "call").drop("call")
+        figures.withColumn("load_id", F.lit(version)).write.mode("append").partitionBy("load_id").parquet(f"{warehouse.root}/figures")
+    remove_own_folder(spark, f"{path}-steps")
+
+
 def changed_names(snapshot: Snapshot, accepted: DataFrame, per_run: bool) -> DataFrame:
     """Names that a load adds to a dimension, and sponsors whose missing class it fills.
 
@@ -501,7 +541,9 @@ def load(
     # The tables are independent jobs; submitting them together keeps
     # executors busy while small dimension tables finish.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        figures = pool.submit(write_trend, warehouse, version, prev["studies"], accepted, runs)
         after = Snapshot(warehouse.root, snapshot.parts, dict(zip(new, pool.map(write, new), strict=True)))
+        figures.result()
 
     issues = t.select(
         "run_id", "seq", F.posexplode("issues").alias("pos", "i")

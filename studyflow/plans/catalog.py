@@ -23,7 +23,7 @@ from studyflow.functions import (
     title_case,
     validate_id,
 )
-from studyflow.operators import adverse_events, dead_letters as refused, partner_pull
+from studyflow.operators import adverse_events, dead_letters as refused, partner_pull, review
 from studyflow.operators.history import field_changes
 from studyflow.operators.staging import committed_batch_ids, ingest, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
@@ -45,6 +45,7 @@ from studyflow.operators.transform import (
     route_format as route_of,
     transform_staged,
 )
+from studyflow.operators.trend import figures_by_run
 from studyflow.operators.warehouse import CHILD_TABLES, Warehouse, constraint_audit as audit_rules
 from studyflow.plans import jobs, reports
 from studyflow.schemas import API_RECORD, FLAT_ALIASES, FLAT_RECORD
@@ -724,3 +725,41 @@ def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many studies each combination of source kinds delivers."""
     ws = staged_workspace(spark, input_dir)
     return reports.source_overlap(transform_staged(read_staging(spark, ws), keep=["run_id", "seq", "source"]))
+
+
+def registry_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Studies, median duration and participants per phase as each run left them, from the figures kept by the loads."""
+    ws, wh = per_run_warehouse(spark, input_dir)
+    runs = ledger_rows(spark, ws).where(F.col("status") != "running").select("run_id", "requested_at")
+    figures = figures_by_run(runs, wh.run_log(spark), wh.phase_figures(spark))
+    return figures.select(
+        "run_id", F.coalesce("phase", F.lit(reports.UNKNOWN)).alias("phase"), "trials", "with_known_duration", "median_days",
+        "total_participants")
+
+
+# ------------------------------------------------------------ findings for review
+
+
+def source_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fields of a study on which the registry, its exports and the partner database disagree."""
+    staged = read_staging(spark, staged_workspace(spark, input_dir))
+    return review.source_conflicts(transform_staged(staged, keep=["run_id", "seq", "requested_at", "source"]))
+
+
+def duplicate_studies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stored studies with the smallest id under which the same study is registered."""
+    _, wh = single_call_warehouse(spark, input_dir)
+    return review.duplicate_studies(*[wh.table(spark, name) for name in ("studies", "study_sponsors", "sponsors")])
+
+
+def plausibility_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stored studies with implausible values; the run-by-run load knows which run brought each version."""
+    ws, wh = per_run_warehouse(spark, input_dir)
+    latest = read_table(spark, input_dir, "ingest_requests").agg(F.max("requested_at")).first()[0]
+    return review.implausible_values(
+        wh.table(spark, "studies"), ledger_rows(spark, ws), F.lit(latest).cast("timestamp_ntz"))
+
+
+def adverse_event_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each adverse event strikes in studies of an intervention and in studies without it."""
+    return adverse_events.event_risk(load_adverse_events(spark, input_dir), _single(spark, input_dir, "interventions"))
