@@ -25,6 +25,7 @@ from studyflow.functions import (
 )
 from studyflow.operators import adverse_events, dead_letters as refused, partner_pull, review
 from studyflow.operators.history import field_changes
+from studyflow.operators.lineage import value_lineage as traced_values
 from studyflow.operators.staging import committed_batch_ids, ingest, read_staging, run_ledger as ledger_rows, with_arrival
 from studyflow.operators.transform import (
     DATE_FIELDS,
@@ -737,9 +738,22 @@ def registry_trend(spark: SparkSession, input_dir: str) -> DataFrame:
         "total_participants")
 
 
+def competing_trials(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recruiting studies with the number of others that seek the same people for a condition in a country."""
+    _, wh = single_call_warehouse(spark, input_dir)
+    tables = ("studies", "eligibility", "study_conditions", "conditions", "study_locations", "countries")
+    return reports.competing_trials(*[wh.table(spark, name) for name in tables])
+
+
 # ------------------------------------------------------------ findings for review
 
 
+def value_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every value of a stored study with the raw text, staged record and issues behind it."""
+    ws, wh = single_call_warehouse(spark, input_dir)
+    return traced_values(wh.table(spark, "studies"), read_staging(spark, ws), ledger_rows(spark, ws))
+
+
 def source_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fields of a study on which the registry, its exports and the partner database disagree."""
     staged = read_staging(spark, staged_workspace(spark, input_dir))

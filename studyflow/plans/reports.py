@@ -1,4 +1,4 @@
-"""The six warehouse reports, the dry-run validation summary and issue monitoring.
+"""The six warehouse reports, competing trials, the dry-run validation summary and issue monitoring.
 
 Reports group by the stored value and label afterwards, so a null group and
 a stored ``UNKNOWN`` are two rows with the same label.  Shares and means are
@@ -220,3 +220,36 @@ def source_overlap(transformed: DataFrame) -> DataFrame:
     )
     return per_study.groupBy("sources").agg(F.count(F.lit(1)).alias("studies")).orderBy(
         F.desc("studies"), F.asc("sources"))
+
+
+def competing_trials(studies: DataFrame, eligibility: DataFrame, study_conditions: DataFrame, conditions: DataFrame,
+                     study_locations: DataFrame, countries: DataFrame) -> DataFrame:
+    """For each recruiting study, condition and country, how many other recruiting studies could enroll the same people.
+
+    Two studies compete unless one takes only men and the other only women, or their age ranges don't meet.  Without
+    eligibility data a study takes everyone.  Studies are first counted by the kind of people that they seek, and only
+    kinds are compared with each other: a condition has as many of them as sexes and age limits in use, however many
+    studies it has.
+    """
+    place, kind = ["condition_id", "country_id"], ["sex", "youngest", "oldest"]
+    people = studies.where("overall_status = 'RECRUITING'").select("nct_id").join(eligibility, "nct_id", "left").select(
+        "nct_id", F.coalesce("sex", F.lit("ALL")).alias("sex"), F.coalesce("min_age_years", F.lit(0)).alias("youngest"),
+        # No stored age can be above this one.
+        F.coalesce("max_age_years", F.lit("999.99").cast("decimal(5,2)")).alias("oldest"))
+    sites = study_locations.where("country_id is not null").select("nct_id", "country_id").distinct()
+    sought = people.join(study_conditions.select("nct_id", "condition_id").distinct(), "nct_id").join(sites, "nct_id")
+
+    kinds = sought.groupBy(*place, *kind).agg(F.count("*").alias("trials"))
+    others = kinds.select(*place, *[F.col(c).alias(f"other_{c}") for c in [*kind, "trials"]])
+    same_people = (
+        ((F.col("sex") == F.col("other_sex")) | (F.col("sex") == "ALL") | (F.col("other_sex") == "ALL"))
+        & (F.col("youngest") <= F.col("other_oldest")) & (F.col("other_youngest") <= F.col("oldest")))
+    # A study meets its own kind too, unless its age limits are the wrong way round.
+    itself = F.when(F.col("youngest") <= F.col("oldest"), 1).otherwise(0)
+    rivals = kinds.join(others, place).groupBy(*place, *kind).agg(
+        (F.sum(F.when(same_people, F.col("other_trials")).otherwise(0)) - itself).alias("competitors"))
+    return (
+        sought.join(rivals, [*place, *kind])
+        .join(conditions.select("condition_id", F.col("name").alias("condition")), "condition_id")
+        .join(countries.select("country_id", F.col("name").alias("country")), "country_id")
+        .select("nct_id", "condition", "country", "competitors"))
