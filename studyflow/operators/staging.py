@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,23 +270,34 @@ def plan_runs(requests: DataFrame, inputs: LandedInputs, materialize=_checkpoint
     ``materialize(df, name)`` stores an intermediate that is read more than
     once (parsed API pages); by default a reliable checkpoint.  Only tables that the requests ask for are read.
     """
-    plans = {
-        "csv": lambda: plan_csv_runs(requests, inputs.exports),
-        "api": lambda: plan_api_runs(requests, inputs.pages, materialize),
-        "sql": lambda: plan_sql_runs(requests, inputs.partner),
-    }
+    plans = {"csv": plan_csv_runs, "api": partial(plan_api_runs, materialize=materialize), "sql": plan_sql_runs}
     rows, outcomes = _empty(requests.sparkSession, STAGING_SCHEMA).select(*STAGED_COLUMNS), None
-    for kind in source_types(requests) or {"csv"}:
-        staged, ended = plans[kind]()
+    for kind, table in (requested_inputs(requests, inputs) or {"csv": inputs.exports}).items():
+        staged, ended = plans[kind](requests, table)
         rows = rows.unionByName(staged.select(*STAGED_COLUMNS))
         outcomes = ended if outcomes is None else outcomes.unionByName(ended)
     return rows, outcomes
 
 
-def source_types(requests: DataFrame) -> set[str]:
-    """The known kinds of source that the requests name."""
-    kinds = requests.select("source_type").where(F.col("source_type").isin(*LEDGER_SOURCE_TYPES)).distinct().collect()
-    return {r.source_type for r in kinds}
+def requested_inputs(requests: DataFrame, inputs: LandedInputs) -> dict[str, DataFrame]:
+    """For each kind of source that the requests name, its landed table from the first to the last key asked for.
+
+    Landed tables grow in the order of these keys.  The bounds reach the Parquet scan, whose statistics then spare a
+    small batch of requests all older and newer row groups, however much has landed.
+    """
+    keys = {
+        "csv": ("exports", "file_name", F.col("path")),
+        "api": ("pages", "fetch_id", F.col("fetch_id")),
+        "sql": ("partner", "extract_batch", requested_batch(F.col("query"))),
+    }
+    spans = requests.where(F.col("source_type").isin(*keys)).groupBy("source_type").agg(*[
+        F.struct(F.min(key).alias("first"), F.max(key).alias("last")).alias(kind) for kind, (_, _, key) in keys.items()])
+    tables = {}
+    for row in spans.collect():
+        name, column, _ = keys[row.source_type]
+        span = row[row.source_type]
+        tables[row.source_type] = getattr(inputs, name).where(F.col(column).between(span["first"], span["last"]))
+    return tables
 
 
 # ---------------------------------------------------------------- ledger
@@ -404,13 +416,14 @@ def _store_refused(requests: DataFrame, inputs: LandedInputs, ws: Workspace, bat
 
     ``parsed`` has the requested pages as the ingest read them, so none is parsed again.
     """
-    if "csv" in source_types(requests):
+    landed = requested_inputs(requests, inputs)
+    if "csv" in landed:
         files = requests.select(F.col("path").alias("file_name")).distinct()
-        lines = csv_ragged_lines(inputs.exports.join(files, "file_name", "left_semi"))
+        lines = csv_ragged_lines(landed["csv"].join(files, "file_name", "left_semi"))
         lines.write.parquet(f"{ws.quarantine}/export_lines/batch_id={batch_id}")
     if parsed is not None:
         unreadable = parsed.where(~F.col("readable")).select("page_file").distinct()
-        inputs.pages.join(unreadable, "page_file", "left_semi").write.parquet(f"{ws.quarantine}/pages/batch_id={batch_id}")
+        landed["api"].join(unreadable, "page_file", "left_semi").write.parquet(f"{ws.quarantine}/pages/batch_id={batch_id}")
 
 
 def ingest(spark: SparkSession, inputs: LandedInputs, ws: Workspace, requests: DataFrame | None = None) -> dict:

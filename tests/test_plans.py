@@ -7,10 +7,11 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from studyflow.operators.sequence import running_position
-from studyflow.operators.staging import read_staging
+from studyflow.operators.staging import read_staging, requested_inputs
 from studyflow.operators.transform import transform_staged
 from studyflow.operators.warehouse import study_versions
 from studyflow.plans import catalog, reports
+from studyflow.sources.tables import LandedInputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -39,6 +40,19 @@ def test_single_run_read_pushes_filters(spark, data_root):
     assert "PartitionFilters: [isnotnull(batch_id" in text
 
 
+def test_requests_read_only_what_landed_for_them(spark, scratch):
+    spark.range(6).selectExpr("id as fetch_id", "'{}' as body").write.parquet(f"{scratch}/registry_pages.parquet")
+    spark.createDataFrame([("a.csv",), ("b.csv",)], "file_name string").write.parquet(f"{scratch}/export_files.parquet")
+    requests = spark.createDataFrame(
+        [("api", None, 3, None), ("api", None, 2, None), ("csv", None, None, None), ("other", "a.csv", 0, None)],
+        "source_type string, path string, fetch_id long, query string")
+    landed = requested_inputs(requests, LandedInputs(spark, scratch))
+    assert set(landed) == {"api", "csv"}
+    assert {r.fetch_id for r in landed["api"].collect()} == {2, 3}
+    assert landed["csv"].isEmpty()  # the request names no file
+    assert "GreaterThanOrEqual(fetch_id,2), LessThanOrEqual(fetch_id,3)]" in plan(landed["api"])
+
+
 def test_reports_aggregate_before_joining_names(spark, data_root):
     _, wh = catalog.single_call_warehouse(spark, f"{data_root}/sf0.001")
     text = plan(reports.top_conditions(wh.table(spark, "studies"), wh.table(spark, "study_conditions"),
