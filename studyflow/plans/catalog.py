@@ -134,6 +134,14 @@ def _transformed(spark: SparkSession, input_dir: str) -> DataFrame:
     return clean_records(raw_records(read_staging(spark, ws), parse=True))
 
 
+def _of_accepted(parsed: DataFrame, *columns: Column | str) -> DataFrame:
+    """Columns of accepted records.
+
+    A filter would move below the parsing and parse every payload again; a list without rows stays where it is.
+    """
+    return parsed.select(F.inline(F.when(F.col("accepted"), F.array(F.struct(*columns)))))
+
+
 def _empty_struct_array(t: str) -> Column:
     return F.array().cast(t)
 
@@ -489,29 +497,26 @@ def identity_gate(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def enrollment_repair(spark: SparkSession, input_dir: str) -> DataFrame:
-    t = _transformed(spark, input_dir).where("accepted")
     bad = F.col("enrollment_invalid")
-    return t.select("run_id", "seq", "nct_id", "enrollment",
-                    F.when(bad, F.lit("invalid_enrollment")).alias("issue_type"),
-                    F.when(bad, F.col("r_enrollment")).alias("raw_value"))
+    return _of_accepted(
+        _transformed(spark, input_dir), "run_id", "seq", "nct_id", "enrollment",
+        F.when(bad, F.lit("invalid_enrollment")).alias("issue_type"),
+        F.when(bad, F.col("r_enrollment")).alias("raw_value"))
 
 
 def enrollment_type_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     """Enrollment types of accepted API elements: actual or estimated, others nulled with an issue."""
     elements = _all_elements(spark, input_dir).select(
         "page_file", "pos", F.col("study").alias("payload"), F.lit("api").alias("format"))
-    accepted = raw_records(elements, parse=True).where("accepted")
     bad = F.col("enrollment_type_invalid")
-    return accepted.select(
-        "page_file", "pos", "nct_id", "enrollment_type",
+    return _of_accepted(
+        raw_records(elements, parse=True), "page_file", "pos", "nct_id", "enrollment_type",
         F.when(bad, F.lit("unknown_value")).alias("issue_type"),
         F.when(bad, F.lit("set_null")).alias("action"),
         F.when(bad, F.col("r_enrollment_type")).alias("raw_value"))
 
 
 def date_repair(spark: SparkSession, input_dir: str) -> DataFrame:
-    t = _transformed(spark, input_dir).where("accepted")
-
     def issue(f: str) -> Column:
         return (F.when(F.col(f"{f}_invalid"), F.lit("invalid_date"))
                 .when(F.col(f"{f}_value").isNotNull() & F.col(f"{f}_partial"), F.lit("partial_date")))
@@ -526,15 +531,15 @@ def date_repair(spark: SparkSession, input_dir: str) -> DataFrame:
             F.when(issue(f).isNotNull(), F.col(f"r_{f}")).alias("raw_value"),
         ) for f in DATE_FIELDS
     ])
-    return t.select("run_id", "seq", "nct_id", F.inline(rows)).select(
+    accepted = F.when(F.col("accepted"), rows)
+    return _transformed(spark, input_dir).select("run_id", "seq", "nct_id", F.inline(accepted)).select(
         "run_id", "seq", "field", "nct_id", "value", "issue_type", "action", "raw_value")
 
 
 def date_order_repair(spark: SparkSession, input_dir: str) -> DataFrame:
-    t = _transformed(spark, input_dir).where("accepted")
-    return t.select("run_id", "seq", "nct_id", F.col("start_date_value").alias("start_date"),
-                    F.col("completion_checked").alias("completion_date"),
-                    F.col("order_issue_raw").alias("issue_raw_value"))
+    return _of_accepted(
+        _transformed(spark, input_dir), "run_id", "seq", "nct_id", F.col("start_date_value").alias("start_date"),
+        F.col("completion_checked").alias("completion_date"), F.col("order_issue_raw").alias("issue_raw_value"))
 
 
 def cleaned_records(spark: SparkSession, input_dir: str) -> DataFrame:
