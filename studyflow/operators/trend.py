@@ -8,6 +8,8 @@ leaves alone.  The number of cells depends on how many phases and durations exis
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ MEASURED = ["phase", "duration_days", "enrollment"]
 
 CELL_SCHEMA = "phase string, duration_days int, trials bigint, enrolled bigint, participants bigint"
 
+# Calls whose figures one task works out together.
+BLOCK = 64
+
 FIGURE_SCHEMA = (
     "run_id bigint, phase string, trials bigint, with_known_duration bigint, median_days double, "
     "total_participants bigint, load_id string"
@@ -65,14 +70,49 @@ def cells_after(running: DataFrame, calls: int) -> DataFrame:
 
 
 def phase_figures(running: DataFrame) -> DataFrame:
-    """Figures per call and phase; a median without durations or a total without enrollments is null."""
+    """Figures per call and phase; a median without durations or a total without enrollments is null.
+
+    A task takes one phase over a block of calls: the cells as the block found them, and their changes within it.  So
+    cells are not repeated for each call, and no task holds more than the cells of a phase and one block of changes.
+    """
+    # Defined in here, the function travels whole, so executors need no copy of this library.
+    def block_figures(key: tuple, states: pd.DataFrame) -> pd.DataFrame:
+        """Figures of one phase after each call of one block, from the states of its cells that held within the block."""
+        phase, block = key
+        start = block * BLOCK
+        begins = np.maximum(states["call"].to_numpy() - start, 0)
+        ends = np.minimum(states["last"].to_numpy() - start + 1, BLOCK)
+
+        def totals(values: np.ndarray) -> np.ndarray:
+            steps = np.zeros(BLOCK + 1, "int64")
+            np.add.at(steps, begins, values)
+            np.subtract.at(steps, ends, values)
+            return steps.cumsum()[:BLOCK]
+
+        trials = states["trials"].to_numpy()
+        known = states["duration_days"].notna().to_numpy()
+        figures = pd.DataFrame({
+            "call": start + np.arange(BLOCK), "phase": phase, "trials": totals(trials), "with_known_duration": totals(trials * known),
+            "median_days": np.nan, "total_participants": pd.array(totals(states["participants"].to_numpy()), "Int64")})
+        figures.loc[totals(states["enrolled"].to_numpy()) == 0, "total_participants"] = pd.NA
+
+        days, cell = np.unique(states["duration_days"].to_numpy()[known], return_inverse=True)
+        begins, ends, trials = begins[known], ends[known], trials[known]
+        held = np.zeros(len(days), "int64")
+        for i, n in enumerate(figures["with_known_duration"]):
+            np.add.at(held, cell[begins == i], trials[begins == i])
+            np.subtract.at(held, cell[ends == i], trials[ends == i])
+            if n:
+                low, high = np.searchsorted(held.cumsum(), [(n + 1) // 2, n // 2 + 1])
+                figures.loc[i, "median_days"] = (days[low] + days[high]) / 2
+        return figures[figures["trials"] > 0]
+
     first = F.greatest("call", F.lit(1))
-    states = running.where(F.col("last") >= first).withColumn("call", F.explode(F.sequence(first, "last")))
-    return states.groupBy("call", "phase").agg(
-        F.sum("trials").alias("trials"),
-        F.coalesce(F.sum(F.when(F.col("duration_days").isNotNull(), F.col("trials"))), F.lit(0)).alias("with_known_duration"),
-        F.percentile("duration_days", F.lit(0.5), F.col("trials")).alias("median_days"),
-        F.when(F.sum("enrolled") > 0, F.sum("participants")).alias("total_participants"))
+    blocks = F.sequence((first / BLOCK).cast("int"), (F.col("last") / BLOCK).cast("int"))
+    states = running.where(F.col("last") >= first).select(
+        "phase", F.explode(blocks).alias("block"), first.alias("call"), "last", "duration_days", "trials", "enrolled", "participants")
+    return states.groupBy("phase", "block").applyInPandas(
+        block_figures, "call int, phase string, trials bigint, with_known_duration bigint, median_days double, total_participants bigint")
 
 
 def figures_by_run(runs: DataFrame, loaded: DataFrame, figures: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 """Wide rows (pages, payloads, whole studies) stay in place where ids or numbers are enough."""
 
+import random
+import statistics
+
 import pytest
 from studyflow.operators.staging import first_landed_pages
+from studyflow.operators.trend import BLOCK, phase_figures
 
 from tests.test_plans import plan
 
@@ -21,3 +25,28 @@ def test_first_pages_are_found_without_sorting_bodies(large_tables):
     first = first_landed_pages(pages)
     assert {r.page_file for r in first.collect()} == {"c", "d"}
     assert "SortMergeJoin" not in plan(first)
+
+
+def test_figures_over_many_calls(spark):
+    rng, calls, rows = random.Random(4), 2 * BLOCK + 9, []
+    for phase in ("PHASE1", None):
+        for days in (None, 3, 10, 11, 700):
+            call = rng.randrange(3)
+            while call <= calls:
+                last = min(calls, call + rng.choice((0, 1, 5, BLOCK, 2 * BLOCK)))
+                enrolled = rng.randrange(2)
+                rows.append((phase, days, call, last, rng.randrange(1, 4), enrolled, enrolled * rng.randrange(9)))
+                call = last + rng.randrange(1, 20)
+    running = spark.createDataFrame(
+        rows, "phase string, duration_days int, call int, last int, trials long, enrolled long, participants long")
+    expected = set()
+    for call in range(1, calls + 1):
+        for phase in ("PHASE1", None):
+            held = [r for r in rows if r[0] == phase and r[2] <= call <= r[3]]
+            days = [r[1] for r in held if r[1] is not None for _ in range(r[4])]
+            if held:
+                expected.add((call, phase, sum(r[4] for r in held), len(days), float(statistics.median(days)) if days else None,
+                              sum(r[6] for r in held) if any(r[5] for r in held) else None))
+    figures = phase_figures(running)
+    assert {tuple(r) for r in figures.collect()} == expected
+    assert "hashpartitioning(phase" in plan(figures) and "block" in plan(figures)  # cells are not repeated for each call
