@@ -190,18 +190,18 @@ class Warehouse:
 # ------------------------------------------------------------ winners
 
 
-def study_versions(accepted: DataFrame, per_run: bool, call_run: int | None) -> DataFrame:
-    """One row per study: its winning (last accepted) version and load audit.
+def study_versions(accepted: DataFrame, per_run: bool, call_run: int | None, kept: str = "study") -> DataFrame:
+    """One row per study: ``kept`` of its winning (last accepted) version, and the load audit.
 
     A single aggregation keyed by nct_id: ``max_by`` over the arrival order
     picks the winner, so a study that arrives in a third of all rows is
     reduced map-side before the shuffle instead of landing whole in one task.
+    It sorts what it keeps, so a load keeps row numbers and fetches the studies by them.
     """
     order = F.struct(*ARRIVAL)
     run_order = F.struct("requested_at", "run_id")
     agg = accepted.groupBy("nct_id").agg(
-        F.max_by("study", order).alias("study"),
-        F.count(F.lit(1)).alias("versions"),
+        F.max_by(kept, order).alias(kept),
         F.min_by("run_id", run_order).alias("first_run"),
         F.max_by("run_id", run_order).alias("last_run"),
     )
@@ -211,6 +211,25 @@ def study_versions(accepted: DataFrame, per_run: bool, call_run: int | None) ->
     return agg
 
 
+def rows_numbered(df: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``row`` number is in ``chosen``.
+
+    The numbers travel as bitmaps, one bit for each row of ``df``, so wide rows are neither shuffled nor sorted.
+    """
+    bits = chosen.groupBy(F.bitmap_bucket_number("row").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("_bits"))
+    at = F.bitmap_bit_position("row").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, at.bitwiseAND(F.lit(7))) == 1
+    marked = df.join(F.broadcast(bits), F.bitmap_bucket_number("row") == F.col("_bucket"))
+    return marked.where(is_set).select(*df.columns)
+
+
+def _flat_studies(winners: DataFrame) -> DataFrame:
+    """Winners without their lists, which the studies table does not hold."""
+    return winners.withColumn("study", F.col("study").dropFields("conditions", "sponsors", "interventions", "locations", "outcomes"))
+
+
 def _study_rows(winners: DataFrame, now: Column) -> DataFrame:
     s = F.col("study")
     return winners.select(
@@ -495,21 +514,22 @@ def load(
         df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
         return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
 
-    t = written(transformed, "transformed")
+    t = written(transformed.withColumn("row", F.monotonically_increasing_id()), "transformed")
     now = F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     snapshot = warehouse.snapshot(spark)
 
-    accepted = t.where("accepted").select("run_id", "seq", "requested_at", "nct_id", "study")
+    accepted = t.where("accepted").select("run_id", "seq", "requested_at", "nct_id", "study", "row")
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         names = pool.submit(written, changed_names(snapshot, accepted, per_run), "names")
-        winners = written(study_versions(accepted, per_run, call_run), "winners")
+        chosen = written(study_versions(accepted, per_run, call_run, kept="row"), "chosen")
+        winners = written(rows_numbered(accepted.select("nct_id", "study", "row"), chosen).drop("row"), "winners")
         names = names.result()
 
     # The parts that this load rewrites: a few numbers for each table.
     touched = {name: set() for name in DIMENSIONS}
     for r in names.select("dimension", "part").distinct().collect():
         touched[r.dimension].add(r.part)
-    studies = {r.part for r in winners.select(part_of("nct_id", snapshot.parts).alias("part")).distinct().collect()}
+    studies = {r.part for r in chosen.select(part_of("nct_id", snapshot.parts).alias("part")).distinct().collect()}
     touched |= {name: studies for name in TABLE_SCHEMAS if name not in DIMENSIONS}
     prev = {name: snapshot.table(spark, name, parts) for name, parts in touched.items()}
 
@@ -517,13 +537,13 @@ def load(
     study_runs = prev["study_runs"].join(counted, ["nct_id", "run_id"], "left_anti").unionByName(counted)
     versions = study_runs.groupBy("nct_id").agg(F.sum("versions").alias("versions"))
     new: dict[str, DataFrame] = {
-        "studies": upsert_studies(prev["studies"], winners.drop("versions").join(versions, "nct_id"), now),
+        "studies": upsert_studies(prev["studies"], _flat_studies(winners).join(chosen.drop("row"), "nct_id").join(versions, "nct_id"), now),
         "study_runs": study_runs,
         "sponsors": grow_sponsors(prev["sponsors"], names.where("dimension = 'sponsors'")),
     }
     for name in ("conditions", "countries"):
         new[name] = grow_dimension(prev[name], names.where(F.col("dimension") == name), DIMENSIONS[name])
-    reloaded = winners.select("nct_id")
+    reloaded = chosen.select("nct_id")
     for name, rows in child_rows(winners).items():
         new[name] = replace_children(prev[name], rows, reloaded)
 

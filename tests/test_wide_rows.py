@@ -6,6 +6,7 @@ import statistics
 import pytest
 from studyflow.operators.staging import first_landed_pages
 from studyflow.operators.trend import BLOCK, phase_figures
+from studyflow.operators.warehouse import rows_numbered
 
 from tests.test_plans import plan
 
@@ -18,6 +19,15 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_rows_are_fetched_by_number_without_moving_them(large_tables):
+    numbers = [0, 1, 7, 8, 9, 32767, 32768, 32769, 65536, (1 << 33), (1 << 33) + 1, (5 << 33) + 40000]
+    wide = large_tables.createDataFrame([(n, f"text {n}") for n in numbers], "row long, text string")
+    for chosen in (numbers[::2], numbers[1::2], numbers, []):
+        found = rows_numbered(wide, large_tables.createDataFrame([(n,) for n in chosen], "row long"))
+        assert sorted(r.row for r in found.collect()) == chosen
+    assert "SortMergeJoin" not in plan(found) and "BroadcastHashJoin" in plan(found)
+
+
 def test_first_pages_are_found_without_sorting_bodies(large_tables):
     pages = large_tables.createDataFrame(
         [(1, 1, 5, "b", "{}"), (1, 1, 4, "c", "{}"), (1, 2, 4, "d", "{}")],
