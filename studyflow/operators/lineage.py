@@ -19,11 +19,13 @@ _RAW_COLUMNS = {"brief_title": "r_title", "overall_status": "r_status"}
 def winning_records(staged: DataFrame) -> DataFrame:
     """The staged record that each study's stored version was made from: its last accepted one.
 
-    Only ids and arrival numbers are compared, so payloads move once, in the join.
+    Only ids and arrival numbers are compared, so payloads move once, in the join, which hashes the numbers and so
+    does not sort the payloads.
     """
     accepted = F.when(F.col("accepted"), F.struct(*ARRIVAL))
     last = raw_records(staged, parse=True).groupBy("nct_id").agg(F.max(accepted).alias("last"))
-    return staged.join(last.where("last is not null").select("last.run_id", "last.seq"), ["run_id", "seq"], "left_semi")
+    winners = last.where("last is not null").select("last.run_id", "last.seq")
+    return staged.join(winners.hint("shuffle_hash"), ["run_id", "seq"], "left_semi")
 
 
 def _raw_value(field: str) -> Column:

@@ -4,10 +4,12 @@ import random
 import statistics
 
 import pytest
+from studyflow.operators.lineage import winning_records
 from studyflow.operators.staging import first_landed_pages
 from studyflow.operators.trend import BLOCK, phase_figures
 from studyflow.operators.warehouse import rows_numbered
 
+from tests.records import api, staged_frame
 from tests.test_plans import plan
 
 
@@ -37,6 +39,12 @@ def test_first_pages_are_found_without_sorting_bodies(large_tables):
     assert "SortMergeJoin" not in plan(first)
 
 
+def test_winning_records_are_found_without_sorting_payloads(large_tables):
+    winners = winning_records(staged_frame(large_tables, [api(title="Old"), api(title="New"), api("bad id")]))
+    assert [r.seq for r in winners.collect()] == [2]
+    assert "SortMergeJoin" not in plan(winners)
+
+
 def test_figures_over_many_calls(spark):
     rng, calls, rows = random.Random(4), 2 * BLOCK + 9, []
     for phase in ("PHASE1", None):
