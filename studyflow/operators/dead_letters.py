@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.operators.warehouse import Warehouse
-from studyflow.sources.api_pages import unreadable_pages
+from studyflow.sources.api_pages import page_parsed
 
 
 def refused_pages(pages: DataFrame) -> DataFrame:
     """Page files that are not one JSON object, with their bodies."""
-    bad = unreadable_pages(pages).select("page_file")
-    return pages.join(bad, "page_file", "left_semi").select(
+    return pages.where(page_parsed(F.col("body")).isNull()).select(
         F.lit("page_file").alias("kind"), F.col("page_file").alias("item"), F.lit("unreadable_page").alias("reason"),
         F.col("body").alias("content"))
 
@@ -29,10 +28,14 @@ def refused_runs(ledger: DataFrame) -> DataFrame:
 
 
 def refused_records(cleaned: DataFrame) -> DataFrame:
-    """Staged records without a valid study id or title, with their payloads."""
-    return cleaned.where(~F.col("accepted")).select(
+    """Staged records without a valid study id or title, with their payloads.
+
+    A filter would move below the cleaning and repeat the parsing; a list without rows stays where it is.
+    """
+    refused = F.struct(
         F.lit("record").alias("kind"), F.concat_ws(":", "run_id", "seq").alias("item"),
         F.col("reject_issue.issue_type").alias("reason"), F.col("payload").alias("content"))
+    return cleaned.select(F.inline(F.when(~F.col("accepted"), F.array(refused))))
 
 
 def store(spark: SparkSession, refused: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import statistics
 
 import pytest
+from studyflow.operators.dead_letters import refused_pages, refused_records
 from studyflow.operators.lineage import winning_records
 from studyflow.operators.staging import first_landed_pages
 from studyflow.operators.trend import BLOCK, phase_figures
@@ -45,6 +46,18 @@ def test_winning_records_are_found_without_sorting_payloads(large_tables):
     assert "SortMergeJoin" not in plan(winners)
 
 
+def test_refused_items_are_read_once(large_tables):
+    pages = large_tables.createDataFrame([("a", "{}"), ("b", "[")], "page_file string, body string")
+    pages = pages.selectExpr("*", "1 as fetch_id", "1 as page_no", "1 as fetched_at")
+    assert [r.item for r in refused_pages(pages).collect()] == ["b"]
+    assert "Join" not in plan(refused_pages(pages))
+    cleaned = large_tables.createDataFrame(
+        [(1, 1, True, None, "kept"), (1, 2, False, ("invalid_nct_id",), "refused")],
+        "run_id long, seq long, accepted boolean, reject_issue struct<issue_type:string>, payload string")
+    assert [tuple(r) for r in refused_records(cleaned).collect()] == [("record", "1:2", "invalid_nct_id", "refused")]
+    assert "Filter" not in plan(refused_records(cleaned))  # it would move below the cleaning
+
+
 def test_figures_over_many_calls(spark):
     rng, calls, rows = random.Random(4), 2 * BLOCK + 9, []
     for phase in ("PHASE1", None):
