@@ -4,6 +4,7 @@ import random
 import statistics
 
 import pytest
+
 from studyflow.operators.dead_letters import refused_pages, refused_records
 from studyflow.operators.lineage import winning_records
 from studyflow.operators.staging import first_landed_pages
