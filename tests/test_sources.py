@@ -6,8 +6,9 @@ import io
 
 from pyspark.sql import functions as F
 
+from studyflow.operators.staging import plan_csv_runs
 from studyflow.sources.api_pages import study_elements, unreadable_pages
-from studyflow.sources.csv_exports import csv_ragged_lines, csv_records, header_names, normalized_records
+from studyflow.sources.csv_exports import csv_ragged_lines, csv_records, header_names, normalized_records, ragged_lines
 from studyflow.sources.partner_db import requested_batch
 from studyflow.sources.tables import read_table
 
@@ -100,3 +101,22 @@ def test_only_one_whole_object_is_a_page(spark):
     from studyflow.sources.api_pages import parsed_pages
 
     assert [r.readable for r in parsed_pages(pages).collect()] == [True, True] + [False] * 5
+
+
+def test_files_of_one_row_group_are_parsed_by_several_tasks(spark, scratch):
+    names = [f"export-{i}.csv" for i in range(16)]
+    bodies = [(name, f"nct_id,title\nNCT{i:08d},a\nNCT{i:08d},b,c\n") for i, name in enumerate(names)]
+    spark.createDataFrame(bodies, "file_name string, body string").coalesce(1).write.parquet(f"{scratch}/exports")
+    requests = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 1), "csv", name) for i, name in enumerate(names)],
+        "request_id bigint, requested_at timestamp_ntz, source_type string, path string")
+    parsed = {}
+
+    def keep(df, name):
+        parsed[name] = df.withColumn("task", F.spark_partition_id()).cache()
+        return parsed[name]
+
+    rows, _ = plan_csv_runs(requests, spark.read.parquet(f"{scratch}/exports"), keep)
+    assert rows.count() == 32
+    assert parsed["export_records"].select("task").distinct().count() > 1
+    assert ragged_lines(parsed["export_records"]).count() == 16
