@@ -1,6 +1,7 @@
 """Staged records and the studies and issues expected of them."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -76,3 +77,10 @@ def test_a_bad_minimum_age_leaves_the_maximum(spark):
     study, issues = outcome(spark, flat(age="4000 Years to 52 Years"))
     assert study["eligibility"]["min_age_years"] is None and study["eligibility"]["max_age_years"] == Decimal("52.00")
     assert ("age", "invalid_age", "4000 Years to 52 Years") in issues
+
+
+def test_compiled_methods_are_small_enough_for_the_jvm(spark, capsys):
+    # The JVM interprets methods of more than 8,000 bytes.
+    transform_staged(staged_frame(spark, [flat()])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
