@@ -25,6 +25,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -375,9 +376,11 @@ def constraint_audit(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
     first per key.  Orphans are child or link rows whose study, condition,
     sponsor or country has no parent row.
     """
-    def count_if(df: DataFrame, rule: str, cond: Column) -> DataFrame:
-        return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("v")).select(
-            F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations"))
+    def count_if(df: DataFrame, **rules: Column) -> DataFrame:
+        """Rows that break each rule, in one pass over the table."""
+        counts = df.agg(*[F.count_if(F.coalesce(broken, F.lit(False))).alias(rule) for rule, broken in rules.items()])
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules])))
 
     def dupes(df: DataFrame, rule: str, keys: list[str]) -> DataFrame:
         return _dupes(df, keys).select(F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations"))
@@ -388,47 +391,54 @@ def constraint_audit(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
         .unionByName(t["sponsors"].select(F.lit("s").alias("d"), F.col("sponsor_id").alias("id")))
         .unionByName(t["countries"].select(F.lit("k").alias("d"), F.col("country_id").alias("id")))
     )
-    studies_ids = s.select("nct_id")
-    orphans = [t[c].select("nct_id").join(studies_ids, "nct_id", "left_anti") for c in CHILD_TABLES]
-    orphans.append(t["study_conditions"].select(F.col("condition_id").alias("id"))
-                   .join(t["conditions"].select(F.col("condition_id").alias("id")), "id", "left_anti"))
-    orphans.append(t["study_sponsors"].select(F.col("sponsor_id").alias("id"))
-                   .join(t["sponsors"].select(F.col("sponsor_id").alias("id")), "id", "left_anti"))
-    orphans.append(t["study_locations"].where(F.col("country_id").isNotNull()).select(F.col("country_id").alias("id"))
-                   .join(t["countries"].select(F.col("country_id").alias("id")), "id", "left_anti"))
-    orphan_count = None
-    for o in orphans:
-        c = o.agg(F.count(F.lit(1)).alias("v"))
-        orphan_count = c if orphan_count is None else orphan_count.unionByName(c)
+
+    def orphans(ids: DataFrame, parents: DataFrame) -> DataFrame:
+        """Rows whose id has no parent; rows are counted by id first, so few of them meet the parents."""
+        parent_ids = parents.toDF("id")
+        return ids.toDF("id").groupBy("id").count().join(parent_ids, "id", "left_anti").agg(F.sum("count").alias("v"))
+
+    children = reduce(DataFrame.unionByName, [t[c].select("nct_id") for c in CHILD_TABLES])
+    countries = t["study_locations"].where(F.col("country_id").isNotNull())
+    orphan_count = reduce(DataFrame.unionByName, [
+        orphans(children, s.select("nct_id")),
+        orphans(t["study_conditions"].select("condition_id"), t["conditions"].select("condition_id")),
+        orphans(t["study_sponsors"].select("sponsor_id"), t["sponsors"].select("sponsor_id")),
+        orphans(countries.select("country_id"), t["countries"].select("country_id")),
+    ])
 
     parts = [
-        count_if(s, "studies_nct_id_format", ~F.col("nct_id").rlike(NCT_ID_PATTERN)),
+        count_if(
+            s,
+            studies_nct_id_format=~F.col("nct_id").rlike(NCT_ID_PATTERN),
+            studies_title_not_null=F.col("brief_title").isNull(),
+            studies_enrollment_nonnegative=F.col("enrollment") < 0,
+            studies_enrollment_type=~F.col("enrollment_type").isin("ACTUAL", "ESTIMATED"),
+            studies_date_order=F.col("completion_date") < F.col("start_date"),
+        ),
         dupes(s, "studies_nct_id_unique", ["nct_id"]),
-        count_if(s, "studies_title_not_null", F.col("brief_title").isNull()),
-        count_if(s, "studies_enrollment_nonnegative", F.col("enrollment") < 0),
-        count_if(s, "studies_enrollment_type", ~F.col("enrollment_type").isin("ACTUAL", "ESTIMATED")),
-        count_if(s, "studies_date_order", F.col("completion_date") < F.col("start_date")),
         dupes(t["conditions"], "conditions_name_unique", ["name"]),
         dupes(t["sponsors"], "sponsors_name_unique", ["name"]),
         dupes(t["countries"], "countries_name_unique", ["name"]),
         dupes(dims, "dimension_id_unique", ["d", "id"]),
         dupes(t["study_conditions"], "study_conditions_unique", ["nct_id", "condition_id"]),
         dupes(t["study_sponsors"], "study_sponsors_unique", ["nct_id", "sponsor_id", "role"]),
-        count_if(t["study_sponsors"], "study_sponsors_role", ~F.col("role").isin("LEAD", "COLLABORATOR")),
-        count_if(t["outcomes"], "outcomes_type", ~F.col("outcome_type").isin("PRIMARY", "SECONDARY", "OTHER")),
-        count_if(t["outcomes"], "outcomes_measure_not_null", F.col("measure").isNull()),
-        count_if(t["interventions"], "interventions_name_not_null", F.col("name").isNull()),
+        count_if(t["study_sponsors"], study_sponsors_role=~F.col("role").isin("LEAD", "COLLABORATOR")),
+        count_if(
+            t["outcomes"],
+            outcomes_type=~F.col("outcome_type").isin("PRIMARY", "SECONDARY", "OTHER"),
+            outcomes_measure_not_null=F.col("measure").isNull(),
+        ),
+        count_if(t["interventions"], interventions_name_not_null=F.col("name").isNull()),
         dupes(t["eligibility"], "eligibility_unique", ["nct_id"]),
-        count_if(t["eligibility"], "eligibility_sex", ~F.col("sex").isin("ALL", "MALE", "FEMALE")),
-        count_if(t["eligibility"], "eligibility_ages_nonnegative",
-                 (F.col("min_age_years") < 0) | (F.col("max_age_years") < 0)),
-        orphan_count.agg(F.sum("v").cast("bigint").alias("violations")).select(
+        count_if(
+            t["eligibility"],
+            eligibility_sex=~F.col("sex").isin("ALL", "MALE", "FEMALE"),
+            eligibility_ages_nonnegative=(F.col("min_age_years") < 0) | (F.col("max_age_years") < 0),
+        ),
+        orphan_count.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("violations")).select(
             F.lit("child_orphans").alias("rule"), "violations"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 class AuditFailed(RuntimeError):
@@ -511,7 +521,7 @@ def load(
     scratch = f"{warehouse.root}/scratch/{version}"
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
+        df.write.mode("errorifexists").parquet(f"{scratch}/{name}", compression="zstd")
         return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
 
     t = written(transformed.withColumn("row", F.monotonically_increasing_id()), "transformed")

@@ -141,3 +141,10 @@ def test_audit_counts_each_broken_rule(spark):
         "interventions_name_not_null": 1, "eligibility_unique": 1, "eligibility_sex": 1,
         "eligibility_ages_nonnegative": 1, "child_orphans": 2,
     }
+
+
+def test_audit_joins_the_ids_of_all_child_tables_at_once(spark, scratch):
+    audit = constraint_audit(spark, Warehouse(scratch).tables(spark))
+    assert {r.violations for r in audit.collect()} == {0}
+    # One join for the studies and one for each dimension.
+    assert audit._jdf.queryExecution().analyzed().toString().count("Join LeftAnti") == 4
