@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from studyflow.operators.transform import transform_staged
+from studyflow.operators.transform import clean_interventions, transform_staged
 from tests.records import api, flat, staged_frame
 
 
@@ -84,3 +84,13 @@ def test_compiled_methods_are_small_enough_for_the_jvm(spark, capsys):
     transform_staged(staged_frame(spark, [flat()])).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_names_in_lists_are_trimmed_once(spark):
+    entries = spark.createDataFrame(
+        [([("Drug", " Aspirin ", None), ("Drug", " \u3000", "d"), (None, None, "e")],)],
+        "i array<struct<intervention_type:string,name:string,description:string>>")
+    names = entries.select(clean_interventions("i")["name"].alias("names"))
+    assert names.first().names == ["Aspirin"]
+    # The plan holds one trim of a name, with the characters to trim.
+    assert names._jdf.queryExecution().optimizedPlan().toString().count(".name, Some(") == 1
