@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyflow.operators.staging import (
+    STAGED_COLUMNS,
+    finish_runs,
     ingest,
     plan_runs,
     read_staging,
@@ -51,6 +53,17 @@ def test_ingest_is_exactly_once_across_restarts(spark, data_root, scratch):
     assert all((r.error_message is None) == (r.status == "success") for r in ledger)
 
 
+def test_staged_rows_are_written_by_the_tasks_that_hold_them(spark, scratch):
+    run = "1L run_id, timestamp_ntz'2026-01-01 00:00:00' requested_at"
+    held = spark.range(0, 30, 1, 3).selectExpr(*run.split(", "), "id + 1 seq", "'s' source", "'k' nct_id", "'{}' payload", "'csv' format")
+    outcomes = spark.range(1).selectExpr(*run.split(", "), "'s' source_name", "'csv' source_type", "'success' status", "null error_message")
+    ws = Workspace(scratch)
+    assert finish_runs(held.select(*STAGED_COLUMNS), outcomes, ws, "batch") == 30
+    # Were they dealt out by run, they would all be in one file.
+    assert spark.read.parquet(ws.staging).select(F.input_file_name()).distinct().count() == 3
+    assert read_staging(spark, ws).count() == 30
+
+
 def test_arrival_follows_request_time(spark, data_root):
     ws = catalog.staged_workspace(spark, f"{data_root}/sf0.01")
     scan = with_arrival(spark, ws, read_staging(spark, ws)).select("arrival", "run_id", "seq", "requested_at")
